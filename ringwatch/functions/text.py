@@ -29,9 +29,15 @@ def strip_bom(c: Column) -> Column:
     return F.regexp_replace(c, r"^\x{FEFF}", "")
 
 
+# Unicode white space: the separators (Zs, line and paragraph separators) and
+# the control characters that act as white space, tab to carriage return,
+# U+001C to U+001F and U+0085.
+_WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+
+
 def is_blank_unicode(c: Column) -> Column:
     """True for a non-empty text made only of Unicode white space."""
-    return (F.length(c) > 0) & c.rlike(r"^[\s\p{Z}\x{85}\x{200B}\x{FEFF}]+$")
+    return (F.length(c) > 0) & c.rlike("^" + _WHITE_SPACE + "+$")
 
 
 def csv_fields(line: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ringwatch.operators import alerts as A
 from ringwatch.operators import anomaly
 from ringwatch.operators import calls as C
+from ringwatch.operators import delivery as D
+from ringwatch.operators import summaries as SUM
 from ringwatch.operators import windows as W
 from ringwatch.sources import calls as S
 from ringwatch.sources.tables import distinct_records, read_table
@@ -123,3 +125,35 @@ def alert_top_callers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
         .agg(F.sum("calls").alias("calls"))
     alerts = anomaly.anomalies(anomaly.rolling_call_stats(counts))
     return A.alert_top_callers(alerts, callers, k)
+
+
+def _records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return distinct_records(_messages(spark, data_dir).select("topic", *columns))
+
+
+def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-line operator summaries of every call message, text traffic included."""
+    return SUM.summarize_calls(_records(spark, data_dir, ["partition", "offset", "value"]))
+
+
+def strict_call_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of well-formed call records only."""
+    return SUM.strict_call_summaries(_records(spark, data_dir, ["partition", "offset", "value"]))
+
+
+def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call message labelled as compact JSON or plain string."""
+    return SUM.classify_messages(_records(spark, data_dir, ["partition", "offset", "value"]))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call messages repeated by producer retries under new offsets."""
+    return D.duplicate_deliveries(
+        _records(spark, data_dir, ["partition", "offset", "timestamp", "value"]))
+
+
+def out_of_order_calls(spark: SparkSession, data_dir: str,
+                       bound_ms: int = D.LATENESS_BOUND_MS) -> DataFrame:
+    """Call messages that arrived more than the bound behind newer ones of their partition."""
+    return D.out_of_order(_records(spark, data_dir, ["partition", "offset", "timestamp"]),
+                          bound_ms)
