@@ -6,7 +6,7 @@ WITH records AS (
     FROM (SELECT "timestamp", TRY(CAST(TRY(decode(value)) AS JSON)) AS j FROM records)
     WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
 ), intl AS (
-    SELECT substr(from_address, 1, 4) AS country_prefix, from_address, epoch_ms("timestamp") AS ms
+    SELECT substr(from_address, 1, 4) AS country_prefix, from_address, (epoch_us("timestamp") // 1000) AS ms
     FROM calls WHERE from_address LIKE '+%' AND from_address NOT LIKE '+1%'
 ), counts AS (
     SELECT country_prefix, ms - ms % 300000 + 300000 AS window_end, count(*) AS calls

@@ -13,7 +13,7 @@ SELECT "partition", "offset",
        coalesce(json_extract_string(j, '$.can'), 'null') AS can,
        coalesce(json_extract_string(j, '$.note_type'), 'UNKNOWN') AS note_type,
        coalesce(json_extract_string(j, '$.text'), 'null') AS text,
-       CASE WHEN json_type(j, '$.timestamp') IS NULL THEN epoch_ms("timestamp")
+       CASE WHEN json_type(j, '$.timestamp') IS NULL THEN (epoch_us("timestamp") // 1000)
             WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.timestamp') AS BIGINT)
             WHEN json_type(j, '$.timestamp') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.timestamp'), '[0-9]+')
                  THEN coalesce(TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT), 0)

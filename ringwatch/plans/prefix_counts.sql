@@ -6,7 +6,7 @@ WITH records AS (
     FROM (SELECT "timestamp", TRY(CAST(TRY(decode(value)) AS JSON)) AS j FROM records)
     WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
 ), keyed AS (
-    SELECT substr(coalesce(from_address, '+0000'), 1, 4) AS country_prefix, epoch_ms("timestamp") AS ms
+    SELECT substr(coalesce(from_address, '+0000'), 1, 4) AS country_prefix, (epoch_us("timestamp") // 1000) AS ms
     FROM calls
 ), counts AS (
     SELECT country_prefix, ms - ms % 300000 AS window_start, ms - ms % 300000 + 300000 AS window_end,
