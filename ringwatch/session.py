@@ -58,3 +58,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (stateful processors, UDFs).
+
+    On a cluster, submit with ``--py-files``; this zips the installed package
+    once per session and adds it with ``addPyFile`` otherwise.
+    """
+    import os
+    import zipfile
+
+    conf_key = "spark.ringwatch.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ringwatch-py-"), "ringwatch.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, "true")
