@@ -45,10 +45,12 @@ def span_entities(spans: Column, distinct: bool = True) -> list[Column]:
     Spans with another label (case-sensitive) or a null text are dropped;
     with ``distinct`` only the first occurrence of each text is kept.
     """
-    items = F.coalesce(spans, F.array().cast("array<struct<text:string,label:string>>"))
+    def has_label(label):
+        return lambda s: (s.getField("label") == label) & s.getField("text").isNotNull()
+
     cols = []
     for label in ENTITY_LABELS:
-        picked = F.transform(F.filter(items, lambda s, lab=label: (s["label"] == lab)
-                                      & s["text"].isNotNull()), lambda s: s["text"])
-        cols.append((F.array_distinct(picked) if distinct else picked).alias(label))
+        picked = F.transform(F.filter(spans, has_label(label)), lambda s: s.getField("text"))
+        picked = F.array_distinct(picked) if distinct else picked
+        cols.append(F.coalesce(picked, empty_strings()).alias(label))
     return cols
