@@ -40,6 +40,15 @@ def is_object(doc: Column) -> Column:
     return json_type(doc) == F.lit("OBJECT")
 
 
+def is_object_text(text: Column) -> Column:
+    """For text that parses as JSON: whether the document is an object.
+
+    Reads only the first non-blank character, instead of walking the whole
+    parsed document.
+    """
+    return F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+
+
 def member(doc: Column, key: str) -> Column:
     """The VARIANT held under ``key`` (SQL null when the key is missing)."""
     return F.variant_get(doc, _path(key), "variant")

@@ -46,7 +46,7 @@ def summarize_calls(records: DataFrame) -> DataFrame:
 
 
 def _strict_qualifies(value: Column, doc: Column) -> Column:
-    ok = J.is_utf8(value) & doc.isNotNull() & J.is_object(doc)
+    ok = J.is_utf8(value) & doc.isNotNull() & J.is_object_text(value.cast("string"))
     for key in SUMMARY_KEYS:
         ok = ok & J.has_key(doc, key)
     return F.coalesce(ok, F.lit(False))

@@ -37,7 +37,7 @@ def analysis_text(body: Column) -> Column:
         .when(F.is_variant_null(content), F.lit("null")) \
         .otherwise(F.variant_get(content, "$", "string"))
     return F.when(body.isNull(), F.lit(TIMEOUT_TEXT)) \
-        .when(F.coalesce(J.is_object(doc), F.lit(False)) & has_choice, text) \
+        .when(F.coalesce(doc.isNotNull() & J.is_object_text(body), F.lit(False)) & has_choice, text) \
         .otherwise(F.lit(PARSE_ERROR_TEXT))
 
 

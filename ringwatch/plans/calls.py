@@ -18,7 +18,7 @@ CALLS = "call_messages"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CALLS)
+    return read_table(spark, data_dir, CALLS, spread=True)
 
 
 def ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,38 +31,42 @@ def call_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.call_rejects(_messages(spark, data_dir))
 
 
+def _calls(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """Distinct call records with only the payload fields a job needs."""
+    return S.accepted(S.parse_calls(_messages(spark, data_dir),
+                                    fields=sorted(set(fields) | {"from_address"})))
+
+
 def _international(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
-    calls = S.parse_calls(_messages(spark, data_dir), fields=sorted(set(fields) | {"from_address"}))
-    return C.international_calls(calls)
+    return C.international_calls(_calls(spark, data_dir, fields))
 
 
 def international_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls from numbers starting with '+' but not '+1', with their 4-character prefix."""
     intl = _international(spark, data_dir, ["from_country_code", "call_id"])
-    return distinct_records(intl).select("partition", "offset", "timestamp", "from_address",
-                                         "from_country_code", "call_id", "country_prefix")
+    return intl.select("partition", "offset", "timestamp", "from_address",
+                       "from_country_code", "call_id", "country_prefix")
 
 
 def terminating_volte_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """International calls terminating through a VoLTE provider."""
     intl = _international(spark, data_dir, ["direction", "service_provider"])
-    return distinct_records(C.terminating_volte_calls(intl)).select(
+    return C.terminating_volte_calls(intl).select(
         "partition", "offset", "timestamp", "from_address", "country_prefix", "direction",
         "service_provider")
 
 
 def exclude_countries(spark: SparkSession, data_dir: str, codes=C.EXCLUDED_COUNTRIES) -> DataFrame:
     """Calls with a known origin country outside the exclusion list."""
-    calls = S.parse_calls(_messages(spark, data_dir), fields=["from_address", "from_country_code"])
-    return distinct_records(C.exclude_countries(calls, codes)).select(
+    calls = _calls(spark, data_dir, ["from_country_code"])
+    return C.exclude_countries(calls, codes).select(
         "partition", "offset", "timestamp", "from_address", "from_country_code")
 
 
 def _international_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct international call records, narrowed to what counting needs."""
-    intl = _international(spark, data_dir, [])
-    return distinct_records(intl.select("topic", "partition", "offset", "timestamp",
-                                        "country_prefix", "from_address"))
+    return _international(spark, data_dir, []).select(
+        "topic", "partition", "offset", "timestamp", "country_prefix", "from_address")
 
 
 def call_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +111,7 @@ def call_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calls (domestic too) per prefix and window, missing numbers as '+000'."""
-    calls = S.parse_calls(_messages(spark, data_dir), fields=["from_address"])
-    keyed = distinct_records(C.with_default_prefix(calls).select(
-        "topic", "partition", "offset", "timestamp", "country_prefix"))
+    keyed = C.with_default_prefix(_calls(spark, data_dir, []))
     return W.prefix_count_lines(W.window_counts(keyed))
 
 

@@ -19,7 +19,7 @@ LINES = "note_lines"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LINES)
+    return read_table(spark, data_dir, LINES, spread=True)
 
 
 def default_clock_ms(spark: SparkSession, data_dir: str) -> int:

@@ -13,7 +13,7 @@ NOTES = "note_messages"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, NOTES)
+    return read_table(spark, data_dir, NOTES, spread=True)
 
 
 def ingest_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,18 +29,22 @@ CALL_COLUMNS = [
 ]
 
 
-def call_reject_reason(value: Column, doc: Column) -> Column:
-    """Why a message is not a call: empty, not_json or not_object (null if it is one)."""
+def call_reject_reason(value: Column, text: Column, doc: Column) -> Column:
+    """Why a message is not a call: empty, not_json or not_object (null if it is one).
+
+    ``text`` is the payload as UTF-8 text, null when the bytes are not UTF-8.
+    """
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-            .when(~J.is_utf8(value) | doc.isNull(), F.lit("not_json"))
-            .when(~J.is_object(doc), F.lit("not_object")))
+            .when(doc.isNull(), F.lit("not_json"))
+            .when(~J.is_object_text(text), F.lit("not_object")))
 
 
 def with_call_document(messages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed payload) and ``reject_reason``."""
-    doc = J.parse_payload(F.when(J.is_utf8(F.col("value")), F.col("value").cast("string")))
-    return (messages.withColumn("doc", doc)
-            .withColumn("reject_reason", call_reject_reason(F.col("value"), F.col("doc"))))
+    text = F.when(J.is_utf8(F.col("value")), F.col("value").cast("string"))
+    staged = messages.withColumn("_text", text).withColumn("doc", J.parse_payload(F.col("_text")))
+    return staged.withColumn("reject_reason", call_reject_reason(
+        F.col("value"), F.col("_text"), F.col("doc"))).drop("_text")
 
 
 def call_field(doc: Column, name: str) -> Column:
@@ -51,31 +55,38 @@ def call_field(doc: Column, name: str) -> Column:
 
 def parse_calls(messages: DataFrame, fields: list[str] | None = None,
                 keep: list[str] | None = None) -> DataFrame:
-    """Calls from messages, before collapsing repeated records.
-
-    ``fields`` limits the payload keys that are extracted, so a job that needs
-    two of them does not materialise fourteen.  ``keep`` names message
-    columns to carry along (the record key is always kept).
+    """Every message with ``reject_reason`` and the requested call fields.
+
+    Rows are neither filtered nor deduplicated here.  Filter on
+    ``reject_reason`` (and other parsed fields) only after
+    ``distinct_records``: a filter on parsed fields placed before the
+    deduplication is pushed below it by the optimizer and re-parses the
+    payload once per reference.  ``fields`` limits the payload keys that are
+    extracted; ``keep`` names extra message columns to carry along.
     """
     wanted = list(fields) if fields is not None else [c for c in CALL_COLUMNS[3:]]
     carry = ["topic", "partition", "offset", "timestamp"] + [c for c in (keep or []) if c not in
                                                                ("topic", "partition", "offset", "timestamp")]
-    parsed = with_call_document(messages).where(F.col("reject_reason").isNull())
-    return parsed.select(*carry, *[call_field(F.col("doc"), f).alias(f) for f in wanted])
+    parsed = with_call_document(messages)
+    return parsed.select(*carry, "reject_reason",
+                         *[call_field(F.col("doc"), f).alias(f) for f in wanted])
+
+
+def accepted(calls: DataFrame) -> DataFrame:
+    """Deduplicated records that are calls (apply after ``parse_calls``)."""
+    return distinct_records(calls).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def ingest_calls(messages: DataFrame) -> DataFrame:
     """One typed row per distinct call record (see ``CALL_COLUMNS``)."""
-    calls = parse_calls(messages)
-    return distinct_records(calls).select(*CALL_COLUMNS)
+    return accepted(parse_calls(messages)).select(*CALL_COLUMNS)
 
 
 def call_rejects(messages: DataFrame) -> DataFrame:
     """Dead-letter rows: every distinct record that is not a call, with its reason."""
     narrowed = messages.select("topic", "partition", "offset", "timestamp", "value")
-    rejected = with_call_document(narrowed).where(F.col("reject_reason").isNotNull())
-    return (distinct_records(rejected.select(
-        "topic", "partition", "offset", "timestamp",
-        J.payload_text(F.col("value")).alias("value"),
-        F.col("reject_reason").alias("reason")))
-        .select("partition", "offset", "timestamp", "value", "reason"))
+    judged = with_call_document(narrowed).select(
+        "topic", "partition", "offset", "timestamp", "value", F.col("reject_reason").alias("reason"))
+    rejected = distinct_records(judged).where(F.col("reason").isNotNull())
+    return rejected.select("partition", "offset", "timestamp",
+                           J.payload_text(F.col("value")).alias("value"), "reason")

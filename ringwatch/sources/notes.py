@@ -22,20 +22,20 @@ NOTE_COLUMNS = ["partition", "offset", "can", "note_type", "text", "timestamp",
                 "meta_source", "meta_row_index", "meta_generation_time"]
 
 
-def note_reject_reason(value: Column, doc: Column) -> Column:
+def note_reject_reason(value: Column, text: Column, doc: Column) -> Column:
     missing = F.lit(False)
     for key in REQUIRED_KEYS:
         missing = missing | ~J.has_key(doc, key)
-    return (F.when(value.isNull() | (F.length(value) == 0) | ~J.is_utf8(value) | doc.isNull(),
-                   F.lit("not_json"))
-            .when(~J.is_object(doc), F.lit("not_object"))
+    return (F.when(value.isNull() | (F.length(value) == 0) | doc.isNull(), F.lit("not_json"))
+            .when(~J.is_object_text(text), F.lit("not_object"))
             .when(missing, F.lit("missing_field")))
 
 
 def with_note_document(messages: DataFrame) -> DataFrame:
-    doc = J.parse_payload(F.when(J.is_utf8(F.col("value")), F.col("value").cast("string")))
-    return (messages.withColumn("doc", doc)
-            .withColumn("reject_reason", note_reject_reason(F.col("value"), F.col("doc"))))
+    text = F.when(J.is_utf8(F.col("value")), F.col("value").cast("string"))
+    staged = messages.withColumn("_text", text).withColumn("doc", J.parse_payload(F.col("_text")))
+    return staged.withColumn("reject_reason", note_reject_reason(
+        F.col("value"), F.col("_text"), F.col("doc"))).drop("_text")
 
 
 def _note_time(doc: Column, broker_ts: Column) -> Column:
@@ -67,19 +67,22 @@ def note_fields(doc: Column, broker_ts: Column) -> list[Column]:
 
 def ingest_notes(messages: DataFrame) -> DataFrame:
     """One typed row per distinct note record (see ``NOTE_COLUMNS``)."""
-    parsed = with_note_document(messages).where(F.col("reject_reason").isNull())
-    typed = parsed.select("topic", "partition", "offset",
+    parsed = with_note_document(messages)
+    typed = parsed.select("topic", "partition", "offset", "reject_reason",
                           *note_fields(F.col("doc"), F.col("timestamp")))
-    return distinct_records(typed).select(*NOTE_COLUMNS)
+    # Filter after deduplication so the optimizer cannot push the parsed
+    # condition below it (which would parse every payload again).
+    return distinct_records(typed).where(F.col("reject_reason").isNull()).select(*NOTE_COLUMNS)
 
 
 def note_rejects(messages: DataFrame) -> DataFrame:
     """Dead-letter rows: every distinct record that is not a note, with its reason."""
     narrowed = messages.select("topic", "partition", "offset", "value")
-    rejected = with_note_document(narrowed).where(F.col("reject_reason").isNotNull())
-    return distinct_records(rejected.select(
-        "topic", "partition", "offset", J.payload_text(F.col("value")).alias("value"),
-        F.col("reject_reason").alias("reason"))).select("partition", "offset", "value", "reason")
+    judged = with_note_document(narrowed).select(
+        "topic", "partition", "offset", "value", F.col("reject_reason").alias("reason"))
+    rejected = distinct_records(judged).where(F.col("reason").isNotNull())
+    return rejected.select("partition", "offset", J.payload_text(F.col("value")).alias("value"),
+                           "reason")
 
 
 def ingest_notes_stream(messages: DataFrame) -> DataFrame:

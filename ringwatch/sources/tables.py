@@ -13,9 +13,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of a data folder (``<data_dir>/<name>.parquet``).
+
+    ``spread``: when the scan yields fewer tasks than the cluster has cores
+    (a file written as one large row group cannot be split), redistribute
+    the rows round-robin before CPU-heavy parsing.  Large inputs already
+    scan as many tasks and are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
