@@ -159,3 +159,8 @@ def out_of_order_calls(spark: SparkSession, data_dir: str,
     """Call messages that arrived more than the bound behind newer ones of their partition."""
     return D.out_of_order(_records(spark, data_dir, ["partition", "offset", "timestamp"]),
                           bound_ms)
+
+
+def strict_call_summary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that cannot be summarised strictly (not an object, or a needed key missing)."""
+    return SUM.strict_summary_rejects(_records(spark, data_dir, ["partition", "offset", "value"]))

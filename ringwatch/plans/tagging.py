@@ -58,3 +58,17 @@ def enrich_notes_in_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     notes = ingest_notes(spark, data_dir).select("partition", "offset", "text")
     tagged = TG.tag_entities(notes, "text", TG.gazetteer_loader(model), model)
     return TG.grouped_entities(tagged, ["partition", "offset"])
+
+
+def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the in-cluster tagger on held-out recorded sentences.
+
+    The tagger is trained on four fifths of the recorded sentences (chosen by
+    a hash of the sentence id) and scored on the rest.
+    """
+    ship_package(spark)
+    train, test = TG.held_out_split(_spans(spark, data_dir))
+    model = train_tagger(spark, data_dir, train)
+    tagged = TG.tag_entities(test.select("sentence_id", "text", F.col("spans").alias("expected")),
+                             "text", TG.gazetteer_loader(model), model)
+    return TG.tagging_accuracy(tagged)

@@ -26,10 +26,19 @@ def _plan_functions():
 SQL_FILES = sorted(PLANS_DIR.glob("*.sql"))
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_query_matches_reference_sql(spark, sf001, sql_file):
+def _check(spark, data_dir, sql_file):
     query = _plan_functions()[sql_file.stem]
-    df = query(spark, sf001)
+    df = query(spark, data_dir)
     rows = df.collect()
-    cols, expected = duck_rows(sf001, sql_file.read_text())
+    cols, expected = duck_rows(data_dir, sql_file.read_text())
     assert_same_rows(rows, df.columns, cols, expected, sql_file.stem)
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+def test_query_matches_reference_sql(spark, sf001, sql_file):
+    _check(spark, sf001, sql_file)
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, sql_file):
+    _check(spark, odd_dir, sql_file)
