@@ -41,7 +41,11 @@ def _field(fields: Column, index: Column) -> Column:
 
 def parse_note_lines(note_lines: DataFrame) -> DataFrame:
     """Inbox lines by position: account, type, text; quotes deleted, header lines dropped."""
-    lines = folder_lines(note_lines, "inbox")
+    return inbox_notes(folder_lines(note_lines, "inbox"))
+
+
+def inbox_notes(lines: DataFrame) -> DataFrame:
+    """Decoded inbox lines (``path, line_number, text``) as notes by position."""
     fields = F.transform(csv_fields(F.col("text")), lambda f: F.replace(f, F.lit('"'), F.lit("")))
     staged = lines.select("path", "line_number", fields.alias("_f"))
     kept = staged.where(F.get(F.col("_f"), 0) != "CAN")
