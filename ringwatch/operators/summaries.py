@@ -22,15 +22,18 @@ def _value_or(doc: Column, key: str, default: str) -> Column:
         .otherwise(F.variant_get(node, "$", "string"))
 
 
-def summarize_calls(records: DataFrame) -> DataFrame:
+def summarize_calls(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """``CALL: a (loc) -> b (loc) [Zone: z]`` for JSON, ``NON-JSON: ...`` for text.
 
     Text that looks like a broken JSON object (starts with '{' once trimmed)
-    yields no row.  ``records`` has ``partition, offset, value``.
+    yields no row.  ``records`` has ``partition, offset, value`` (extra
+    columns such as ``topic`` are carried along).  With ``keep_empty`` such
+    records stay with a null summary, for callers that filter later.
     """
     v = J.payload_text(F.col("value"))
+    keep = [c for c in records.columns if c != "value"]
     staged = records.where(F.col("value").isNotNull()) \
-        .select("partition", "offset", v.alias("_v")) \
+        .select(*keep, v.alias("_v")) \
         .withColumn("_doc", J.parse_payload(F.col("_v")))
     doc = F.col("_doc")
     is_json = (F.col("_v") == "") | doc.isNotNull()
@@ -41,8 +44,8 @@ def summarize_calls(records: DataFrame) -> DataFrame:
         _value_or(doc, "capture_zone", UNKNOWN_ZONE))
     summary = F.when(is_json, call) \
         .when(~strip_controls(F.col("_v")).startswith("{"), F.concat(F.lit("NON-JSON: "), "_v"))
-    return staged.select("partition", "offset", summary.alias("summary")) \
-        .where(F.col("summary").isNotNull())
+    out = staged.select(*keep, summary.alias("summary"))
+    return out if keep_empty else out.where(F.col("summary").isNotNull())
 
 
 def _strict_qualifies(value: Column, doc: Column) -> Column:

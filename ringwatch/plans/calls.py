@@ -134,8 +134,14 @@ def _records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
 
 
 def summarize_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-line operator summaries of every call message, text traffic included."""
-    return SUM.summarize_calls(_records(spark, data_dir, ["partition", "offset", "value"]))
+    """One-line operator summaries of every call message, text traffic included.
+
+    Summaries are built before collapsing repeated records, so the
+    deduplication shuffles short summaries instead of raw payloads.
+    """
+    raw = _messages(spark, data_dir).select("topic", "partition", "offset", "value")
+    summarized = distinct_records(SUM.summarize_calls(raw, keep_empty=True))
+    return summarized.where(F.col("summary").isNotNull()).select("partition", "offset", "summary")
 
 
 def strict_call_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,5 +35,9 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     Overlapping dumps repeat whole rows under the same (topic, partition,
     offset).  Call this after narrowing the columns: copies are identical, so
     deduplicating late shuffles only the few columns a job needs.
+
+    The deduplication is keyed (the other columns become aggregates), which
+    also stops the optimizer from pushing filters on parsed fields below it;
+    such a pushed-down filter would parse each payload again.
     """
     return df.dropDuplicates(key or RECORD_KEY)
