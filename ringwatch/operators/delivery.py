@@ -28,11 +28,18 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Records repeating an earlier record's value bytes and timestamp.
 
     ``records``: distinct records with ``partition, offset, timestamp, value``.
-    Groups of copies are summarised by an aggregate (partial before the
-    shuffle, so a hot group is not gathered in one task); only groups with
-    two or more copies are joined back.
+    A first pass groups a 64-bit fingerprint and the length of the value
+    with the timestamp, shuffling a few bytes per record; only records in a
+    fingerprint group of two or more are then compared byte for byte.
+    Groups are summarised by aggregates (partial before the shuffle, so a
+    hot group is not gathered in one task) and joined back.
     """
     keyed = records.where(F.col("value").isNotNull()) \
+        .select("partition", "offset", "timestamp", "value",
+                F.xxhash64("value").alias("_fp"), F.length("value").alias("_len"))
+    fingerprints = ["_fp", "_len", "timestamp"]
+    shared = keyed.groupBy(*fingerprints).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    keyed = keyed.join(shared.select(*fingerprints), fingerprints, "left_semi") \
         .select("partition", "offset", "timestamp", "value")
     groups = keyed.groupBy("value", "timestamp").agg(
         F.count(F.lit(1)).alias("copies"),

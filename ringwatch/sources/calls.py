@@ -82,11 +82,22 @@ def ingest_calls(messages: DataFrame) -> DataFrame:
     return accepted(parse_calls(messages)).select(*CALL_COLUMNS)
 
 
+def is_call_reject(value: Column) -> Column:
+    """True for a message that is not a call; reads and parses the payload once."""
+    text = F.when(J.is_utf8(value), value.cast("string"))
+    return F.coalesce(value.isNull() | (F.length(value) == 0) | J.parse_payload(text).isNull()
+                      | ~J.is_object_text(text), F.lit(True))
+
+
 def call_rejects(messages: DataFrame) -> DataFrame:
-    """Dead-letter rows: every distinct record that is not a call, with its reason."""
+    """Dead-letter rows: every distinct record that is not a call, with its reason.
+
+    Rejects are filtered before the deduplication, so only their payloads
+    are shuffled; the reason is then worked out for the few rejected rows.
+    """
     narrowed = messages.select("topic", "partition", "offset", "timestamp", "value")
-    judged = with_call_document(narrowed).select(
-        "topic", "partition", "offset", "timestamp", "value", F.col("reject_reason").alias("reason"))
-    rejected = distinct_records(judged).where(F.col("reason").isNotNull())
-    return rejected.select("partition", "offset", "timestamp",
-                           J.payload_text(F.col("value")).alias("value"), "reason")
+    rejected = distinct_records(narrowed.where(is_call_reject(F.col("value"))))
+    judged = with_call_document(rejected)
+    return judged.select("partition", "offset", "timestamp",
+                         J.payload_text(F.col("value")).alias("value"),
+                         F.col("reject_reason").alias("reason"))

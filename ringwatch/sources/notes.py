@@ -75,14 +75,25 @@ def ingest_notes(messages: DataFrame) -> DataFrame:
     return distinct_records(typed).where(F.col("reject_reason").isNull()).select(*NOTE_COLUMNS)
 
 
+def is_note_reject(value: Column) -> Column:
+    """True for a message that is not a note; reads and parses the payload once."""
+    text = F.when(J.is_utf8(value), value.cast("string"))
+    doc = J.parse_payload(text)
+    complete = J.has_key(doc, "can") & J.has_key(doc, "note_type") & J.has_key(doc, "text")
+    return F.coalesce(~(F.length(value) > 0) | ~J.is_object_text(text) | ~complete, F.lit(True))
+
+
 def note_rejects(messages: DataFrame) -> DataFrame:
-    """Dead-letter rows: every distinct record that is not a note, with its reason."""
+    """Dead-letter rows: every distinct record that is not a note, with its reason.
+
+    Rejects are filtered before the deduplication, so only their payloads
+    are shuffled.
+    """
     narrowed = messages.select("topic", "partition", "offset", "value")
-    judged = with_note_document(narrowed).select(
-        "topic", "partition", "offset", "value", F.col("reject_reason").alias("reason"))
-    rejected = distinct_records(judged).where(F.col("reason").isNotNull())
-    return rejected.select("partition", "offset", J.payload_text(F.col("value")).alias("value"),
-                           "reason")
+    rejected = distinct_records(narrowed.where(is_note_reject(F.col("value"))))
+    judged = with_note_document(rejected)
+    return judged.select("partition", "offset", J.payload_text(F.col("value")).alias("value"),
+                         F.col("reject_reason").alias("reason"))
 
 
 def ingest_notes_stream(messages: DataFrame) -> DataFrame:
