@@ -9,6 +9,7 @@ from ringwatch.operators import alerts as A
 from ringwatch.operators import anomaly
 from ringwatch.operators import calls as C
 from ringwatch.operators import delivery as D
+from ringwatch.operators import describe as DESC
 from ringwatch.operators import summaries as SUM
 from ringwatch.operators import windows as W
 from ringwatch.sources import calls as S
@@ -170,3 +171,18 @@ def out_of_order_calls(spark: SparkSession, data_dir: str,
 def strict_call_summary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot be summarised strictly (not an object, or a needed key missing)."""
     return SUM.strict_summary_rejects(_records(spark, data_dir, ["partition", "offset", "value"]))
+
+
+def call_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's log line of every international call, stamped with its local time."""
+    intl = _international(spark, data_dir, ["to_address", "from_country_code", "call_id"])
+    return DESC.stamped_call_lines(intl).select("partition", "offset", "line")
+
+
+def alert_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's log line of every spike alert and of the windows behind it."""
+    alerts = DESC.alert_lines(call_anomalies(spark, data_dir)).select(
+        "country_prefix", "timestamp", F.lit("alert").alias("kind"), "line")
+    windows = DESC.window_lines(call_window_counts(spark, data_dir)).select(
+        "country_prefix", F.col("window_end").alias("timestamp"), F.lit("window").alias("kind"), "line")
+    return alerts.unionByName(windows)

@@ -258,3 +258,22 @@ def test_clean_notes_rules(spark):
         "path string, line_number bigint, can string, note_type string, text string")
     got = {r.line_number: (r.can, r.note_type, r.text) for r in NF.clean_notes(df).collect()}
     assert got == {2: ("1", "UNKNOWN", "say hi"), 4: ("2", "UNKNOWN", "y")}
+
+
+def test_log_lines(spark):
+    from ringwatch.operators import describe as DESC
+
+    calls_df = spark.createDataFrame([("+861", None, "CN", "c-1", TS)],
+                                     "from_address string, to_address string, from_country_code string, "
+                                     "call_id string, timestamp timestamp")
+    assert DESC.call_lines(calls_df).first().line == \
+        "SipCall{from=+861, to=null, from_country_code=CN, callId=c-1}"
+    assert DESC.stamped_call_lines(calls_df).first().line.startswith("[2026-03-01 18:00:00.000] SipCall{")
+    alert = spark.createDataFrame([("+861", 150, 54.333, 28.9434, 141.1636, True)],
+                                  "country_prefix string, calls bigint, rolling_average double, "
+                                  "rolling_deviation double, upper_bound double, is_anomaly boolean")
+    assert DESC.alert_lines(alert).first().line == \
+        "Alert{prefix=+861, calls=150, avg=54.33, stdDev=28.94, upperBound=141.16, isAnomaly=true}"
+    counts = series_counts(spark, [12])
+    assert DESC.window_lines(counts).first().line == \
+        "Window[1969-12-31 18:00:00.000 to 1969-12-31 18:05:00.000] +861: 12 calls"
