@@ -60,15 +60,29 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Modules whose classes and functions run inside Python workers.
+WORKER_MODULES = ("ringwatch.streaming.calls", "ringwatch.streaming.notes",
+                  "ringwatch.operators.tagging", "ringwatch.operators.inference")
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (stateful processors, UDFs).
+    """Make the code that runs in Python workers available to them.
 
-    On a cluster, submit with ``--py-files``; this zips the installed package
-    once per session and adds it with ``addPyFile`` otherwise.
+    The worker-side modules (stateful processors, UDF bodies) are pickled by
+    value, so workers do not need the package installed; the streaming
+    Python runner does not see ``addPyFile`` archives.  The package is also
+    added as a zip for ordinary UDF workers.  On a cluster, ``--py-files``
+    works as well.
     """
+    import importlib
     import os
     import zipfile
 
+    from pyspark import cloudpickle
+
+    for name in WORKER_MODULES:
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
+
     conf_key = "spark.ringwatch.shipped"
     if spark.conf.get(conf_key, "false") == "true":
         return
