@@ -25,9 +25,12 @@ THREAT_RULES = (
 )
 
 
-def analysis_text(body: Column) -> Column:
-    """Content of the first choice of a chat-completion body."""
-    doc = J.parse_payload(body)
+def analysis_text(body: Column, doc: Column | None = None) -> Column:
+    """Content of the first choice of a chat-completion body.
+
+    ``doc`` is the parsed body when the caller has it in a column already.
+    """
+    doc = J.parse_payload(body) if doc is None else doc
     choices = J.member(doc, "choices")
     has_choice = F.coalesce((J.json_type(choices) == "ARRAY")
                             & (F.size(F.try_variant_get(choices, "$", "array<variant>")) > 0),
@@ -52,13 +55,18 @@ def threat_level(analysis: Column, body: Column) -> Column:
     return F.when(body.isNull(), F.lit("UNKNOWN")).otherwise(level)
 
 
+def _parsed(df: DataFrame) -> DataFrame:
+    return df.withColumn("_doc", J.parse_payload(F.col("body")))
+
+
 def completion_text(completions: DataFrame) -> DataFrame:
-    return completions.select("completion_id", analysis_text(F.col("body")).alias("analysis"))
+    return _parsed(completions).select(
+        "completion_id", analysis_text(F.col("body"), F.col("_doc")).alias("analysis"))
 
 
 def threat_levels(completions: DataFrame) -> DataFrame:
-    staged = completions.select("completion_id", "body",
-                                analysis_text(F.col("body")).alias("analysis"))
+    staged = _parsed(completions).select(
+        "completion_id", "body", analysis_text(F.col("body"), F.col("_doc")).alias("analysis"))
     return staged.select("completion_id", "analysis",
                          threat_level(F.col("analysis"), F.col("body")).alias("threat_level"))
 
@@ -69,8 +77,8 @@ TRIAGE_COLUMNS = ["country_prefix", "timestamp", "calls", "rolling_average", "ro
 
 def triage_replies(alerts: DataFrame, replies: DataFrame) -> DataFrame:
     """Alerts joined with their chat replies (``status``, ``body`` per alert key)."""
-    joined = alerts.join(replies, ["country_prefix", "timestamp"], "left")
-    analysed = joined.withColumn("analysis", analysis_text(F.col("body")))
+    joined = _parsed(alerts.join(replies, ["country_prefix", "timestamp"], "left"))
+    analysed = joined.withColumn("analysis", analysis_text(F.col("body"), F.col("_doc")))
     return analysed.withColumn("threat_level", threat_level(F.col("analysis"), F.col("body"))) \
         .select(*TRIAGE_COLUMNS)
 
