@@ -89,6 +89,30 @@ def test_landing_is_idempotent(spark, sf001):
     assert _rows(landed) == _rows(messages.distinct())
 
 
+def test_note_stream_progress_equals_batch(spark, sf001):
+    from ringwatch.session import fresh_work_dir
+    from ringwatch.streaming.notes import run_enrich_note_stream
+
+    work = fresh_work_dir(spark, "note-progress")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    table = pq.read_table(os.path.join(sf001, "note_messages.parquet")).to_pandas()
+    table = table.sort_values(["partition", "offset"])
+    # Three files, each holding a consecutive offset range of every partition.
+    table["part"] = table.groupby("partition").cumcount() * 3 // table.groupby("partition")["offset"].transform("size")
+    for i in range(3):
+        write_part(table[table["part"] == i].drop(columns="part"), incoming, i)
+    query = run_enrich_note_stream(message_stream(spark, incoming, 1), models.replies(spark, sf001),
+                                   f"{work}/previews", f"{work}/progress", f"{work}/checkpoint",
+                                   trigger={"availableNow": True})
+    query.awaitTermination()
+    batch = models.inference_progress(spark, sf001)
+    streamed = spark.read.parquet(f"{work}/progress").select(*batch.columns)
+    assert _rows(streamed) == _rows(batch)
+    sampled = spark.read.parquet(f"{work}/previews/rows").select("partition", "offset")
+    assert _rows(sampled) == _rows(notes.every_nth(spark, sf001).select("partition", "offset"))
+
+
 def test_note_stream_sample_equals_batch(spark, sf001):
     streamed = streams.enrich_note_stream(spark, sf001)
     sample = notes.every_nth(spark, sf001).select("partition", "offset")
