@@ -32,8 +32,9 @@ def parse_payload(text: Column) -> Column:
 
 
 def json_type(doc: Column) -> Column:
-    """Type name of a VARIANT: OBJECT, ARRAY, STRING, VOID (JSON null), BIGINT, ..."""
-    return F.regexp_extract(F.schema_of_variant(doc), r"^([A-Z_]+)", 1)
+    """Type name of a VARIANT: OBJECT, ARRAY, STRING, VOID (JSON null), BIGINT, DECIMAL, ..."""
+    schema = F.schema_of_variant(doc)
+    return F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
 
 
 def is_object(doc: Column) -> Column:
