@@ -126,3 +126,24 @@ def test_note_stream_sample_equals_batch(spark, sf001):
 def test_single_table_file_reads_as_stream(spark, sf001):
     stream = message_stream(spark, f"{sf001}/call_messages.parquet")
     assert SC.keyed_calls(stream, True).isStreaming
+
+
+def test_compaction_keeps_the_live_table(spark, sf001):
+    from ringwatch.session import fresh_work_dir
+
+    work = fresh_work_dir(spark, "compaction")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    parts = staged_parts(sf001, 3)[:-1]
+    key = ["country_prefix", "window_start"]
+    drain = {"availableNow": True}
+    write_part(parts[0], incoming, 0)
+    SC.run_window_counts(message_stream(spark, incoming, 1), f"{work}/table", f"{work}/chk",
+                         trigger=drain).awaitTermination()
+    SC.compact_upserted(spark, f"{work}/table", key)
+    for i, part in enumerate(parts[1:], start=1):
+        write_part(part, incoming, i)
+    SC.run_window_counts(message_stream(spark, incoming, 1), f"{work}/table", f"{work}/chk",
+                         trigger=drain).awaitTermination()
+    got = SC.read_upserted(spark, f"{work}/table", key).select(*SC.COUNT_COLUMNS)
+    assert _rows(got) == _rows(calls.call_window_counts(spark, sf001))
