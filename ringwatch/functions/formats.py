@@ -29,10 +29,15 @@ def hour_utc(ts: Column) -> Column:
 
 
 def local_time(ms: Column, zone: str = "America/Regina",
-               pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
-    """Epoch milliseconds shown as wall-clock time in ``zone``."""
+               pattern: str = "yyyy-MM-dd HH:mm:ss.SSS", with_zone: bool = False) -> Column:
+    """Epoch milliseconds shown as wall-clock time in ``zone``.
+
+    ``with_zone`` appends the zone id (the pattern letter for zones would
+    print the session's zone, not ``zone``).
+    """
     session_wall = F.timestamp_millis(ms).cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(None, F.lit(zone), session_wall), pattern)
+    shown = F.date_format(F.convert_timezone(None, F.lit(zone), session_wall), pattern)
+    return F.concat(shown, F.lit(" " + zone)) if with_zone else shown
 
 
 def utc_timestamp(text: Column, pattern: str) -> Column:

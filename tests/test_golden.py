@@ -125,6 +125,9 @@ def test_alert_message_keys_and_types(spark):
 def test_local_time_in_regina(spark):
     df = spark.createDataFrame([(1704567890000,)], "ms bigint")
     assert df.select(local_time(F.col("ms"))).first()[0] == "2024-01-06 13:04:50.000"
+    assert df.select(local_time(F.col("ms"), with_zone=True)).first()[0] == \
+        "2024-01-06 13:04:50.000 America/Regina"
+    assert df.select(local_time(F.col("ms"), "UTC", "HH:mm:ss")).first()[0] == "19:04:50"
 
 
 def test_call_ingestion_and_rejects(spark):
