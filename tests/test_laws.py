@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.operators import anomaly
 from ringwatch.operators import windows as W
-from ringwatch.plans import calls, models, notes
+from ringwatch.plans import calls, files, models, notes
 from ringwatch.sources import calls as SC
 from ringwatch.sources.tables import read_table
 
@@ -91,3 +92,20 @@ def test_detector_matches_python_scoring(spark, counts):
     got = sorted(anomaly.rolling_call_stats(df).collect(), key=lambda r: r.timestamp)
     for row, (mean, dev, upper, flag) in zip(got, _python_scores(counts)):
         assert (row.rolling_average, row.rolling_deviation, row.upper_bound, row.is_anomaly) == (mean, dev, upper, flag)
+
+
+def test_published_notes_round_trip(spark, folder):
+    rows = files.publish_notes(spark, folder, clock_ms=42).collect()
+    assert rows
+    for r in rows:
+        body = json.loads(r.value)
+        assert list(body) == ["can", "note_type", "text", "timestamp"]
+        assert (body["can"], body["note_type"], body["text"], body["timestamp"]) == (r.can, r.note_type, r.text, 42)
+        assert body["can"] and body["text"]
+
+
+def test_requests_round_trip(spark, folder):
+    requests = {(r.partition, r.offset): json.loads(r.request)
+                for r in notes.encode_requests(spark, folder).collect()}
+    for n in notes.ingest_notes(spark, folder).collect():
+        assert requests[(n.partition, n.offset)] == {"text": n.text, "note_type": n.note_type, "can": n.can}
