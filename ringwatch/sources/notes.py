@@ -94,18 +94,3 @@ def note_rejects(messages: DataFrame) -> DataFrame:
     judged = with_note_document(rejected)
     return judged.select("partition", "offset", J.payload_text(F.col("value")).alias("value"),
                          F.col("reject_reason").alias("reason"))
-
-
-def ingest_notes_stream(messages: DataFrame) -> DataFrame:
-    """Notes from a message stream.
-
-    A stream is read in offset order, where copies of one record are
-    adjacent; they are removed within a watermark on the broker timestamp,
-    which keeps the deduplication state bounded.
-    """
-    parsed = with_note_document(messages).where(F.col("reject_reason").isNull())
-    typed = parsed.select("topic", "partition", "offset", F.col("timestamp").alias("_broker_ts"),
-                          *note_fields(F.col("doc"), F.col("timestamp")))
-    deduped = typed.withWatermark("_broker_ts", "1 hour") \
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    return deduped.select(*NOTE_COLUMNS)

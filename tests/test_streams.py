@@ -147,3 +147,32 @@ def test_compaction_keeps_the_live_table(spark, sf001):
                          trigger=drain).awaitTermination()
     got = SC.read_upserted(spark, f"{work}/table", key).select(*SC.COUNT_COLUMNS)
     assert _rows(got) == _rows(calls.call_window_counts(spark, sf001))
+
+
+def test_note_stream_resumes_positions_after_restart(spark, sf001):
+    from ringwatch.session import fresh_work_dir
+    from ringwatch.streaming.notes import run_enrich_note_stream
+
+    work = fresh_work_dir(spark, "note-restart")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    table = pq.read_table(os.path.join(sf001, "note_messages.parquet")).to_pandas()
+    table = table.sort_values(["partition", "offset"])
+    table["part"] = table.groupby("partition").cumcount() * 4 // table.groupby("partition")["offset"].transform("size")
+    replies = models.replies(spark, sf001)
+
+    def run():
+        run_enrich_note_stream(message_stream(spark, incoming, 1), replies, f"{work}/previews",
+                               f"{work}/progress", f"{work}/checkpoint",
+                               trigger={"availableNow": True}).awaitTermination()
+
+    for i in range(2):
+        write_part(table[table["part"] == i].drop(columns="part"), incoming, i)
+    run()
+    for i in range(2, 4):
+        write_part(table[table["part"] == i].drop(columns="part"), incoming, i)
+    run()
+    sampled = spark.read.parquet(f"{work}/previews/rows").select("partition", "offset")
+    assert _rows(sampled) == _rows(notes.every_nth(spark, sf001).select("partition", "offset"))
+    batch = models.inference_progress(spark, sf001)
+    assert _rows(spark.read.parquet(f"{work}/progress").select(*batch.columns)) == _rows(batch)
