@@ -176,3 +176,20 @@ def test_note_stream_resumes_positions_after_restart(spark, sf001):
     assert _rows(sampled) == _rows(notes.every_nth(spark, sf001).select("partition", "offset"))
     batch = models.inference_progress(spark, sf001)
     assert _rows(spark.read.parquet(f"{work}/progress").select(*batch.columns)) == _rows(batch)
+
+
+def test_window_counts_keep_calls_of_lagging_partitions(spark, sf001):
+    from ringwatch.session import fresh_work_dir
+
+    work = fresh_work_dir(spark, "lagging")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    table = pq.read_table(os.path.join(sf001, "call_messages.parquet")).to_pandas()
+    table = table.sort_values(["partition", "offset"])
+    # Partitions 0-5 arrive first in full, the others a day later: offset order holds per partition.
+    write_part(table[table["partition"] < 6], incoming, 0)
+    write_part(table[table["partition"] >= 6], incoming, 1)
+    SC.run_window_counts(message_stream(spark, incoming, 1), f"{work}/table", f"{work}/chk",
+                         trigger={"availableNow": True}).awaitTermination()
+    got = SC.read_upserted(spark, f"{work}/table", ["country_prefix", "window_start"]).select(*SC.COUNT_COLUMNS)
+    assert _rows(got) == _rows(calls.call_window_counts(spark, sf001))
