@@ -193,3 +193,35 @@ def test_window_counts_keep_calls_of_lagging_partitions(spark, sf001):
                          trigger={"availableNow": True}).awaitTermination()
     got = SC.read_upserted(spark, f"{work}/table", ["country_prefix", "window_start"]).select(*SC.COUNT_COLUMNS)
     assert _rows(got) == _rows(calls.call_window_counts(spark, sf001))
+
+
+def test_closed_windows_are_emitted_once_and_late_calls_dropped(spark):
+    from ringwatch.session import fresh_work_dir
+
+    work = fresh_work_dir(spark, "late-calls")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def calls_at(minutes, first_offset):
+        # Made-up calls for the test, one per minute given.
+        return pa.table({
+            "key": pa.array([None] * len(minutes), pa.binary()),
+            "value": [json.dumps({"from_address": "+44123"}).encode() for _ in minutes],
+            "topic": ["t"] * len(minutes), "partition": pa.array([0] * len(minutes), pa.int32()),
+            "offset": list(range(first_offset, first_offset + len(minutes))),
+            "timestamp": pa.array([start + dt.timedelta(minutes=m) for m in minutes], pa.timestamp("us", tz="UTC"))})
+
+    # The call at minute 2 arrives after the window [0, 5) has been closed and emitted.
+    for i, batch in enumerate([calls_at([1, 2, 3], 0), calls_at([180], 3), calls_at([600], 4),
+                               calls_at([2], 5), calls_at([900], 6)]):
+        path = os.path.join(incoming, f"part-{i:03d}.parquet")
+        pq.write_table(batch, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    counts = SC.window_count_stream(SC.keyed_calls(message_stream(spark, incoming, 1), True, "1 hour"))
+    query = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+             .option("checkpointLocation", f"{work}/chk").trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{work}/out").where("window_start = unix_millis(timestamp'2026-03-02 00:00:00Z')")
+    assert [r.calls for r in rows.collect()] == [3]
+    assert SC.rows_dropped_by_watermark(query) == 1
