@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ringwatch.sources.sinks import kafka_options, write_message_folder
+from ringwatch.streaming.sources import message_stream
+from ringwatch.streaming.taps import tap
 
 
 def test_kafka_options_wait_for_all_replicas():
@@ -19,3 +23,14 @@ def test_message_folder_layout(spark):
     write_message_folder(df, out, "t", key="key")
     rows = {(r.key, r.value, r.topic) for r in spark.read.parquet(out).collect()}
     assert rows == {(b"k1", b'{"a":1}', "t"), (None, b"x", "t")}
+
+
+def test_tap_writes_lines_to_a_log_folder(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="tap-")
+    stream = message_stream(spark, f"{sf0001}/call_messages.parquet").select(
+        F.format_string("%d:%d", "partition", "offset").alias("line"))
+    query = tap(stream, "calls-tap", f"{work}/chk", log_path=f"{work}/log")
+    query.processAllAvailable()
+    query.stop()
+    lines = spark.read.text(f"{work}/log").count()
+    assert lines == spark.read.parquet(f"{sf0001}/call_messages.parquet").count()
