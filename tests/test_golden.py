@@ -131,6 +131,7 @@ def test_local_time_in_regina(spark):
 
 
 def test_call_ingestion_and_rejects(spark):
+    # Made up for the test, including deliberately broken and non-UTF-8 payloads.
     values = ['{"from_address":"+44","from_country_dialing_code":"44","x":{"a":1},"from_location":{"q":1}}',
               " {} ", "[1]", "null", "", None, "{bad", "INVITE sip:a", b"\xff{}", '{"to_country_dialing_code":1.5}']
     msgs = messages(spark, values)
@@ -145,6 +146,7 @@ def test_call_ingestion_and_rejects(spark):
 
 
 def test_note_parsing_defaults(spark):
+    # Made-up note messages for the test, some deliberately malformed.
     values = ['{"can":7,"note_type":null,"text":"x","timestamp":5}',
               '{"can":"7","text":"x"}', "{bad",
               '{"can":null,"note_type":"A","text":"x"}',
@@ -172,6 +174,7 @@ def test_validate_requests(spark):
 
 
 def test_summaries_and_classification(spark):
+    # Made-up call-topic traffic for the test, including broken JSON.
     values = ["{}", "INVITE sip:a", "{bad", '  {"x":', '{"b": 1, "a": 2}', "hello", "",
               '{"from_address":"+44","to_address":null,"from_location":"Leeds","to_location":"Regina"}']
     msgs = messages(spark, values).select("partition", "offset", "value")
@@ -189,6 +192,7 @@ def test_summaries_and_classification(spark):
 
 
 def test_reply_entities_and_keywords(spark):
+    # Made-up model replies and note texts for the test.
     replies = spark.createDataFrame(
         [(1, 200, b'{"SERVICE":["tv", null, 3, {"a":1}],"ISSUE":"x"}'), (2, 200, b'{"SERVICE":['),
          (3, 500, b'{"detail":"x"}')], "exchange_id bigint, status int, reply binary")
@@ -227,6 +231,7 @@ def test_latency_median_is_upper_middle(spark):
 
 
 def test_threat_levels_and_completion_text(spark):
+    # Made-up chat-completion replies for the test, some deliberately unreadable.
     bodies = [json.dumps({"choices": [{"message": {"content": c}}]}) for c in
               ("not critical", "Suspicious, moderate", "fine")] + [
         None, "rate limited", json.dumps({"choices": []}), json.dumps({"choices": [{"message": {}}]}),
@@ -244,6 +249,7 @@ def test_threat_levels_and_completion_text(spark):
 
 
 def test_inbox_line_parsing(spark):
+    # Made-up CSV lines for the test, some deliberately malformed.
     lines = [b'1,BILLING,"a, b"', b"2", b"CAN,TYPE,TEXT", b"CAN_000001,SALES,hi", b"", b'3,,"x ""y"""\r',
              b'4,T,"unclosed, cell']
     df = spark.createDataFrame(
