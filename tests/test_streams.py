@@ -225,3 +225,19 @@ def test_closed_windows_are_emitted_once_and_late_calls_dropped(spark):
     rows = spark.read.parquet(f"{work}/out").where("window_start = unix_millis(timestamp'2026-03-02 00:00:00Z')")
     assert [r.calls for r in rows.collect()] == [3]
     assert SC.rows_dropped_by_watermark(query) == 1
+
+
+def test_detector_starts_from_a_default_state_store(spark, sf0001):
+    from ringwatch.session import fresh_work_dir
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+        work = fresh_work_dir(spark, "default-store")
+        query = SC.run_call_anomalies(message_stream(spark, f"{sf0001}/call_messages.parquet"),
+                                      f"{work}/alerts", f"{work}/chk", trigger={"availableNow": True})
+        query.awaitTermination()
+        assert query.exception() is None
+    finally:
+        spark.conf.set(key, before)
