@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import encoding, language, personal_data, toxicity
+from ringwatch.llm import decontamination, encoding, language, personal_data, quality, sharding, toxicity
 from ringwatch.sources.tables import read_table
 
 #: The tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
@@ -63,3 +63,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~in_fold(4, 2)))
     return language.identify(docs, model).select(
         "doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    return quality.judge(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's place in 16 shards of near-equal bytes, split by language, source and length."""
+    dimensions = {"language": F.crc32("lang"), "source": F.crc32("source"),
+                  "length": F.log2(F.octet_length("text") + 1), "age": F.col("doc_id")}
+    return sharding.shard(documents(spark, data_dir), dimensions, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edits."""
+    return decontamination.find_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
