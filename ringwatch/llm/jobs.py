@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import decontamination, encoding, language, personal_data, quality, sharding, toxicity
+from ringwatch.llm import decontamination, encoding, language, personal_data, quality, sharding, similarity, toxicity
 from ringwatch.sources.tables import read_table
 
 #: The tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
@@ -51,8 +51,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     docs = documents(spark, data_dir)
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(5, 0)).select("doc_id", "toxic")
-    machine = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~in_fold(5, 0)))
     return toxicity.score(docs, machine).select(
         "doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -83,3 +82,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its edits."""
     return decontamination.find_items(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of four words."""
+    return similarity.link_similar(documents(spark, data_dir), percent=85, length=4)

@@ -60,21 +60,22 @@ def fit(present: np.ndarray, toxic: np.ndarray, terms: np.ndarray, factors: int
     return Machine(terms, float(values[0][0]), values[1], values[2])
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           per_class: int = TEXTS_PER_CLASS, terms: int = TERMS) -> Machine:
-    """Learn from rows whose ``label`` is 0 or 1; other rows teach nothing.
+    """Learn from the texts of ``docs`` whose ``label`` in ``labels`` is 0 or 1.
 
-    Of each class, about ``per_class`` texts are used, picked by a hash of
-    ``key``.  Tasks hash their words; the driver gets the distinct hashes of
-    these texts, keeps the ``terms`` that tell the classes apart best and
-    fits the machine.
+    Of each class, about ``per_class`` labels are used, picked by a hash of
+    ``key`` before the join, so few texts move.  Tasks hash their words; the
+    driver gets the distinct hashes of these texts, keeps the ``terms`` that
+    tell the classes apart best and fits the machine.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"),
-                           F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, min(1.0, per_class / sizes.get(1, 1))) \
         .otherwise(min(1.0, per_class / sizes.get(0, 1)))
     picked = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
+    # About 2 * per_class rows of two numbers each, whatever the number of labels.
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(letters_only=True)
@@ -85,7 +86,7 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
                     "label": batch["label"].iloc[first:first + len(texts)],
                     "words": [np.unique(h).view(np.int64) for h in np.split(hashes, np.cumsum(counts)[:-1])]})
 
-    sample = picked.select("label", "text").mapInPandas(hashed, "label int, words array<long>").toPandas()
+    sample = texts.select("label", "text").mapInPandas(hashed, "label int, words array<long>").toPandas()
     toxic = sample["label"].to_numpy(dtype=np.int64)
     if not len(toxic) or toxic.min() == toxic.max():
         return Machine(np.zeros(0, np.int64), 2.0 * toxic.mean() - 1 if len(toxic) else -1.0,
