@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import decontamination, encoding, language, personal_data, quality, sharding, similarity, toxicity
+from ringwatch.llm import decontamination, encoding, language, lines, personal_data, quality, sharding, similarity, toxicity
 from ringwatch.sources.tables import read_table
 
 #: The tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
@@ -87,3 +87,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their runs of four words."""
     return similarity.link_similar(documents(spark, data_dir), percent=85, length=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones of the corpus."""
+    return lines.remove_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines_removed", "text")

@@ -10,8 +10,13 @@ from ringwatch.session import fresh_work_dir
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new table below ``spark.checkpoint.dir`` and read it back.
 
-    Later steps then start from files that outlive a lost executor.
+    Later steps then start from files that outlive a lost executor.  Spark
+    deletes shuffle files once the driver's JVM has collected the plans that
+    made them, so that is asked for here; the files of a long job would pile
+    up otherwise.
     """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
