@@ -24,7 +24,7 @@ from ringwatch.llm.hashing import WHITE, blocks, gather, kept_in_worker, mix
 #: Mean number of words from one cut to the next.
 SPACING = 64
 #: What a task remembers; beyond these numbers it starts anew.
-CHUNKS, WORDS = 30_000, 1_000_000
+CHUNKS, WORDS = 30_000, 500_000
 
 _WINDOW = 8
 
@@ -135,24 +135,31 @@ class ChunkEncoder:
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
-                 spacing: int = SPACING) -> DataFrame:
+                 spacing: int = SPACING, decode: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``key`` and ``ids``, the token ids of the whole text.
 
     No special tokens are added; those that a text spells out are encoded as
     the tokenizer does.  A null or empty text has no ids.  Other columns of
     ``docs`` are ignored, repeated rows come back as often as they came.
-    Every worker reads ``tokenizer_path``.
+    With ``decode``, ``decoded`` is added as by ``decode_ids``, in the same
+    pass.  Every worker reads ``tokenizer_path``.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = kept_in_worker(f"encoder {tokenizer_path} {spacing}",
                                  lambda: ChunkEncoder(load(tokenizer_path), spacing))
         for batch in batches:
             for first, texts in blocks(batch["text"]):
-                yield pd.DataFrame({key: batch[key].iloc[first:first + len(texts)].to_numpy(),
-                                    "ids": encoder.encode(texts)})
+                ids = encoder.encode(texts)
+                out = pd.DataFrame({key: batch[key].iloc[first:first + len(texts)].to_numpy(), "ids": ids})
+                yield out.assign(decoded=decoded(encoder.tokenizer, ids)) if decode else out
 
     narrow = docs.select(F.col(key), F.col(text).alias("text"))
-    return narrow.mapInPandas(run, f"`{key}` {narrow.schema[key].dataType.simpleString()}, ids array<int>")
+    return narrow.mapInPandas(run, f"`{key}` {narrow.schema[key].dataType.simpleString()}, ids array<int>"
+                              + ", decoded string" * decode)
+
+
+def decoded(tokenizer: Tokenizer, ids: list[np.ndarray | None]) -> list[str]:
+    return tokenizer.decode_batch([[] if x is None else x.tolist() for x in ids], skip_special_tokens=False)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -165,8 +172,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.iloc[first:first + 200]
-                ids = [[] if x is None else x.tolist() for x in part["ids"]]
-                yield part.assign(decoded=tokenizer.decode_batch(ids, skip_special_tokens=False))
+                yield part.assign(decoded=decoded(tokenizer, part["ids"].tolist()))
 
     schema = encoded.drop("decoded").schema.add("decoded", "string")
     return encoded.drop("decoded").mapInPandas(run, schema)
