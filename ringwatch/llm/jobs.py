@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import decontamination, encoding, language, lines, personal_data, quality, sharding, similarity, toxicity
+from ringwatch.llm import (decontamination, encoding, language, lines, personal_data, quality, sharding,
+                           similarity, substrings, toxicity)
 from ringwatch.sources.tables import read_table
 
 #: The tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
@@ -41,8 +42,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    encoded = encoding.encode_texts(documents(spark, data_dir), path)
-    return encoding.decode_ids(encoded, path).select(
+    return encoding.encode_texts(documents(spark, data_dir), path, decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -92,3 +92,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones of the corpus."""
     return lines.remove_repeated_lines(documents(spark, data_dir)).select("doc_id", "n_lines_removed", "text")
+
+
+def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes or more that occur earlier."""
+    return substrings.remove_repeated_passages(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
