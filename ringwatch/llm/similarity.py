@@ -26,6 +26,8 @@ from ringwatch.llm.storage import saved
 BAND = 1.6
 #: 64-bit words of the second sketch.
 WORDS = 8
+#: Size of the table by which documents are filtered before their whole sets are compared, 8 MB.
+FILTER_BITS = 26
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,16 +145,36 @@ def describe(docs: DataFrame, percent: int, length: int) -> DataFrame:
                             + ", ".join(f"s{i} long" for i in range(WORDS)))
 
 
-def whole_sets(docs: DataFrame, length: int) -> DataFrame:
-    """Set id and hashed shingles of each document."""
+def wanted_bits(sets: DataFrame) -> np.ndarray:
+    """A table of ``1 << FILTER_BITS`` bits in which those of the given set ids are 1."""
+    slot = F.expr(f"set & {(1 << FILTER_BITS) - 1}")
+    words = sets.groupBy(F.shiftright(slot, 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(set & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[words["at"]] = words["bits"]
+    return table
+
+
+def whole_sets(docs: DataFrame, length: int, sets: DataFrame) -> DataFrame:
+    """Set id and hashed shingles of the documents with the given sets.
+
+    The documents are read again and filtered where they lie, by a table of
+    fixed size, so their texts aren't shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(wanted_bits(sets))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = WordHasher()
+        hasher, table = WordHasher(), shared.value
         for batch in batches:
             for _, texts in blocks(batch["text"]):
                 hashes, counts = shingle_sets(texts, hasher, length)
-                yield pd.DataFrame({"set": _set_ids(hashes, counts), "items": [
-                    part.view(np.int64) for part in np.split(hashes, np.cumsum(counts)[:-1])]})
-    return docs.select("text").mapInPandas(run, "set long, items array<long>")
+                ids = _set_ids(hashes, counts)
+                asked = np.flatnonzero(table[(ids & ((1 << FILTER_BITS) - 1)) >> 6] >> (ids & 63) & 1)
+                ends = np.cumsum(counts)
+                yield pd.DataFrame({"set": ids[asked], "items": [
+                    hashes[ends[i] - counts[i]:ends[i]].view(np.int64) for i in asked.tolist()]})
+    return docs.select("text").mapInPandas(run, "set long, items array<long>") \
+        .join(sets, "set", "left_semi").dropDuplicates(["set"])
 
 
 def near(percent: int) -> Column:
@@ -182,32 +204,32 @@ def link_similar(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     ignored, and repeated rows link like any copies.
 
     Equal sets are one from the start, so copies never meet in a join.  Of
-    the sets with an equal segment, all are first compared with one of them.
-    That makes most groups of near copies one component, and only pairs from
-    different components are compared further.
+    the sets with an equal segment, all are first compared with one of them,
+    another one for each segment.  That makes most groups of near copies one
+    component, and only pairs from different components are compared further.
     """
     narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = saved(describe(narrow, percent, length), "described")
-    sketch = ["set", "id", "n", *(f"s{i}" for i in range(WORDS))]
+    sketch = ["set", "n", *(f"s{i}" for i in range(WORDS))]
     by_key = Window.partitionBy("key")
     shared = saved(described.where("n > 0").select("set", "keys").dropDuplicates(["set"])
                    .select("set", F.explode("keys").alias("key"))
-                   .withColumns({"hub": F.min("set").over(by_key), "last": F.max("set").over(by_key)})
-                   .where("hub < last").drop("last"), "shared")
-    sketches = saved(described.select(sketch).join(shared.select("set").distinct(), "set", "left_semi")
-                     .dropDuplicates(["set"]), "sketches")
-    items = saved(whole_sets(narrow.join(sketches.select("id"), "id", "left_semi"), length)
-                  .join(sketches.select("set"), "set", "left_semi").dropDuplicates(["set"]), "items")
-
-    with_hub = shared.where("set <> hub").select(F.col("hub").alias("x"), F.col("set").alias("y")).distinct() \
-        .join(sketches.alias("a"), F.expr("x = a.set")).join(sketches.alias("b"), F.expr("y = b.set"))
-    links = saved(verified(with_hub.where(near(percent)).select(F.col("x").alias("a"), F.col("y").alias("b")),
-                           items, percent), "links")
+                   .withColumns({"least": F.min("set").over(by_key), "most": F.max("set").over(by_key)})
+                   .where("least < most").select("set", "key"), "shared")
+    sets = saved(shared.select("set").distinct(), "sets")
+    sketches = described.select(sketch).join(sets, "set", "left_semi").dropDuplicates(["set"])
+    groups = saved(shared.join(sketches, "set"), "groups")
+    items = saved(whole_sets(narrow, length, sets), "items")
+
+    one = F.min(F.struct(F.xxhash64("key", "set").alias("order"), *sketch)).over(by_key)
+    with_one = groups.select(one.alias("a"), F.struct(*sketch).alias("b")).where(F.expr("a.set <> b.set") & near(percent))
+    pairs = with_one.select(F.expr("least(a.set, b.set)").alias("a"), F.expr("greatest(a.set, b.set)").alias("b")).distinct()
+    links = saved(verified(pairs, items, percent), "links")
     part = F.coalesce("component", "set")
-    apart = shared.drop("hub").join(components(links).withColumnRenamed("node", "set"), "set", "left") \
-        .select("key", "set", part.alias("part")) \
+    apart = groups.join(components(links).withColumnRenamed("node", "set"), "set", "left") \
+        .withColumn("part", part).drop("component") \
         .withColumns({"least": F.min("part").over(by_key), "most": F.max("part").over(by_key)}) \
-        .where("least < most").select("key", "set", "part").join(sketches, "set")
+        .where("least < most").drop("least", "most")
     apart = saved(apart, "apart")
     across = apart.alias("a").join(apart.alias("b"), F.expr("a.key = b.key and a.set < b.set and a.part <> b.part")
                                    & near(percent)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
