@@ -96,4 +96,6 @@ def judge(docs: DataFrame, text: str = "text", rules: dict[str, str] | None = No
     measured = with_measures(docs.withColumn("text", F.col(text)), "text")
     order = cascade_order(measured, rules, sample_rows)
     judged = measured.withColumn("base_failed", F.expr(f"{TOO_SHORT} or {REPETITIVE}"))
-    return judged.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes(rules, order)))
+    verdict = F.when(F.col("base_failed"), False).otherwise(passes(rules, order))
+    # From a generator, so that a filter on the verdict isn't pushed below the measures and repeats them all.
+    return judged.drop("kept").select("*", F.explode(F.array(verdict)).alias("kept"))
