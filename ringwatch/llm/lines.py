@@ -23,35 +23,41 @@ COUNTERS = 1 << 16
 #: Rare words of a line by which it is first compared with the earliest line that has them.
 FIRST_WORDS = 4
 
+#: Words of 64 bits in the table that picks lines for verification.
+FILTER_WORDS = 1 << 16
+
 WHITE = "[ \\\\t-\\\\r]+"  # as in a SQL string
-WORDS = f"array_distinct(array_remove(split(lower(line), '{WHITE}'), ''))"
+WORDS = f"array_remove(split(lower(line), '{WHITE}'), '')"
+HASHES = f"array_distinct(transform({WORDS}, word -> xxhash64(word)))"
 LONG_ENOUGH = f"line rlike '^[ \\\\t-\\\\r]*([^ \\\\t-\\\\r]+[ \\\\t-\\\\r]+){{{LEAST_WORDS - 1}}}[^ \\\\t-\\\\r]'"
-COUNTER = f"cast(pmod(xxhash64(word), {COUNTERS}) as int)"
 
 
-def word_counts(lines: DataFrame) -> DataFrame:
-    """One row with an array: how many lines have the words of each counter."""
-    counted = lines.select(F.explode(F.expr(WORDS)).alias("word")).groupBy(F.expr(COUNTER).alias("counter")).count()
-    numbers = lines.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("counter"))
-    dense = numbers.join(counted, "counter", "left").select(
-        F.struct("counter", F.coalesce("count", F.lit(0)).alias("count")).alias("entry"))
-    return dense.agg(F.expr("transform(array_sort(collect_list(entry)), e -> e.count)").alias("counts"))
+def as_array(entries: DataFrame, size: int) -> DataFrame:
+    """One row with ``values``, an array of ``size`` numbers, from rows of ``at`` and ``value``; others are 0."""
+    places = entries.sparkSession.range(size).withColumnRenamed("id", "at")
+    dense = places.join(entries, "at", "left").select(F.struct("at", F.coalesce("value", F.lit(0)).alias("value")).alias("e"))
+    return dense.agg(F.expr("transform(array_sort(collect_list(e)), e -> e.value)").alias("values"))
+
+
+def rarity(lines: DataFrame) -> DataFrame:
+    """One row with an array: for the words of each counter, a number that grows with the lines that have them."""
+    counted = lines.select(F.explode(F.expr(HASHES)).alias("hash")) \
+        .groupBy(F.expr(f"pmod(hash, {COUNTERS})").alias("at")).count()
+    return as_array(counted.select("at", F.expr("shiftleft(cast(32 * log2(count + 1) as long), 52)").alias("value")), COUNTERS)
 
 
-def by_rarity(lines: DataFrame, counts: DataFrame) -> DataFrame:
-    """``lines`` with ``n``, the number of distinct words, a sketch, and hashes of the words, rarest first.
+def by_rarity(lines: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
+    """For each line the number of distinct words, ``n``, a sketch, and hashes of its rarest words, rarest first.
 
-    A hash has the logarithm of the word's count in its upper bits, so
-    numeric order is the order of rarity.  Each word flips one bit of the
-    128 bits ``s0`` and ``s1``.
+    A hash has the rank of its word in the upper bits, so numeric order is
+    the order of rarity.  Each word flips one bit of the 128 bits ``s0`` and
+    ``s1``.  Similar lines have one of the words in ``rare`` in common.
     """
-    rank = f"cast(32 * log2(counts[{COUNTER}] + 1) as long)"
-    numbered = lines.withColumn("counts", counts.scalar()).withColumn("hashes", F.expr(
-        f"sort_array(transform({WORDS}, word -> shiftleft({rank}, 52) + (xxhash64(word) & 4503599627370495L)))"))
-    bits = [f"aggregate(hashes, 0L, (bits, h) -> bits ^ if((h & 64) = {half}, shiftleft(1L, cast(h & 63 as int)), 0L))"
-            for half in (0, 64)]
-    return numbered.drop("counts").withColumns(
-        {"n": F.size("hashes"), "s0": F.expr(bits[0]), "s1": F.expr(bits[1])})
+    bits = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(cast((h & 64) = {} as long), cast(h & 63 as int)))"
+    return lines.select("doc", "line_no", F.expr(HASHES).alias("hashes")).withColumn("ranks", ranks.scalar()).select(
+        "doc", "line_no", F.size("hashes").alias("n"), F.expr(bits.format(0)).alias("s0"), F.expr(bits.format(64)).alias("s1"),
+        F.expr(f"slice(sort_array(transform(hashes, h -> ranks[cast(pmod(h, {COUNTERS}) as int)] + (h & 4503599627370495L))),"
+               f" 1, cast(size(hashes) * {100 - percent} div 100 + 1 as int))").alias("rare"))
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
@@ -63,10 +69,22 @@ def may_match(a: str, b: str, percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Places (``doc``, ``line_no``) of the later lines of those pairs that are similar."""
-    sides = [lines.select(F.struct("doc", "line_no").alias(side), F.expr(WORDS).alias(f"{side}_words"))
+    """Places (``doc``, ``line_no``) of the later lines of those pairs that are similar.
+
+    A table of bits, of fixed size, picks the lines of the pairs where they
+    lie, so few others are shuffled.
+    """
+    pairs = saved(pairs.distinct(), "pairs")
+    slot = f"pmod(xxhash64(doc, line_no), {64 * FILTER_WORDS})"
+    asked = pairs.select(F.explode(F.array("early", "late")).alias("place")).select("place.*").distinct()
+    table = saved(as_array(asked.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("value")), FILTER_WORDS), "asked")
+    picked = lines.withColumn("slot", F.expr(slot)).withColumn("bits", table.scalar()) \
+        .where("(shiftright(bits[cast(shiftright(slot, 6) as int)], cast(slot & 63 as int)) & 1) = 1")
+    texts = saved(picked.select("doc", "line_no", "line").join(asked, ["doc", "line_no"], "left_semi"), "texts")
+    sides = [texts.select(F.struct("doc", "line_no").alias(side), F.expr(f"array_distinct({WORDS})").alias(f"{side}_words"))
              for side in ("early", "late")]
-    both = pairs.distinct().join(sides[0], "early").join(sides[1], "late")
+    both = pairs.join(sides[0], "early").join(sides[1], "late")
     common = "size(array_intersect(early_words, late_words))"
     return both.where(f"100 * {common} >= {percent} * (size(early_words) + size(late_words) - {common})") \
         .select("late.doc", "late.line_no").distinct()
@@ -74,29 +92,27 @@ def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Places of the lines that stay, among those of ``LEAST_WORDS`` words or more; ``docs`` has ``doc`` and ``text``."""
-    lines = docs.select("doc", F.posexplode(F.split("text", "\\n")).alias("line_no", "line")).where(LONG_ENOUGH)
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(LONG_ENOUGH)
     lines = saved(lines.groupBy(F.xxhash64(F.lower("line")).alias("same"))
                   .agg(F.min(F.struct("doc", "line_no", "line")).alias("first")).select("first.*"), "lines")
-    counts = saved(word_counts(lines), "counts")
-    place, prefix = ["doc", "line_no"], f"size(hashes) * {100 - percent} div 100 + 1"
+    ranked = saved(by_rarity(lines, saved(rarity(lines), "rarity"), percent), "ranked")
+    place, entry = ["doc", "line_no"], ["doc", "line_no", "n", "s0", "s1", "place"]
+    ends = [F.struct(f"{side}.doc", f"{side}.line_no").alias(name) for side, name in (("a", "early"), ("b", "late"))]
 
-    def entries(some: DataFrame, most: str) -> DataFrame:
-        return by_rarity(some, counts).select(
-            *place, "n", "s0", "s1", F.posexplode(F.expr(f"slice(hashes, 1, cast({most} as int))")).alias("place", "word"))
+    def entries(some: DataFrame, rare: str) -> DataFrame:
+        return some.select("doc", "line_no", "n", "s0", "s1", F.posexplode(F.expr(rare)).alias("place", "word"))
 
     # Most groups of similar lines are found by comparing each line with one other.
-    first = F.min(F.struct(*place, "n", "s0", "s1", "place")).over(Window.partitionBy("word"))
-    first_pairs = entries(lines, f"least({prefix}, {FIRST_WORDS})") \
-        .select(F.struct(*place, "n", "s0", "s1", "place").alias("b"), first.alias("a")) \
-        .where(F.expr("(a.doc, a.line_no) < (b.doc, b.line_no)") & may_match("a", "b", percent)) \
-        .select(F.struct("a.doc", "a.line_no").alias("early"), F.struct("b.doc", "b.line_no").alias("late"))
+    first = F.min(F.struct(*entry)).over(Window.partitionBy("word"))
+    first_pairs = entries(ranked, f"slice(rare, 1, {FIRST_WORDS})").select(F.struct(*entry).alias("b"), first.alias("a")) \
+        .where(F.expr("(a.doc, a.line_no) < (b.doc, b.line_no)") & may_match("a", "b", percent)).select(ends)
     gone = saved(verified(first_pairs, lines, percent), "gone")
 
-    left = lines.join(gone, place, "left_anti")
-    rows = entries(left, prefix)
+    left = ranked.join(gone, place, "left_anti")
+    rows = entries(left, "rare")
     pairs = rows.alias("a").join(rows.alias("b"), F.expr(
-        "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)") & may_match("a", "b", percent)) \
-        .select(F.struct("a.doc", "a.line_no").alias("early"), F.struct("b.doc", "b.line_no").alias("late"))
+        "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)")
+        & may_match("a", "b", percent)).select(ends)
     also_gone = saved(verified(pairs, lines, percent), "gone")
     return left.select(place).join(also_gone, place, "left_anti")
 
