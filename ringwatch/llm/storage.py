@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 
 from ringwatch.session import fresh_work_dir
 
+#: Spark's setting to delete the shuffle files of a query once it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new table below ``spark.checkpoint.dir`` and read it back.
 
-    Later steps then start from files that outlive a lost executor.  Spark
-    deletes shuffle files once the driver's JVM has collected the plans that
-    made them, so that is asked for here; the files of a long job would pile
-    up otherwise.
+    Later steps then start from files that outlive a lost executor, and the
+    shuffle files behind the table go at once instead of piling up.
     """
     spark = df.sparkSession
     path = fresh_work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
