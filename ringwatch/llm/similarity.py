@@ -171,8 +171,9 @@ def whole_sets(docs: DataFrame, length: int, sets: DataFrame) -> DataFrame:
                 ids = _set_ids(hashes, counts)
                 asked = np.flatnonzero(table[(ids & ((1 << FILTER_BITS) - 1)) >> 6] >> (ids & 63) & 1)
                 ends = np.cumsum(counts)
-                yield pd.DataFrame({"set": ids[asked], "items": [
-                    hashes[ends[i] - counts[i]:ends[i]].view(np.int64) for i in asked.tolist()]})
+                if len(asked):
+                    yield pd.DataFrame({"set": ids[asked], "items": [
+                        hashes[ends[i] - counts[i]:ends[i]].view(np.int64) for i in asked.tolist()]})
     return docs.select("text").mapInPandas(run, "set long, items array<long>") \
         .join(sets, "set", "left_semi").dropDuplicates(["set"])
 
