@@ -35,8 +35,9 @@ def local_time(ms: Column, zone: str = "America/Regina",
     ``with_zone`` appends the zone id (the pattern letter for zones would
     print the session's zone, not ``zone``).
     """
-    session_wall = F.timestamp_millis(ms).cast("timestamp_ntz")
-    shown = F.date_format(F.convert_timezone(None, F.lit(zone), session_wall), pattern)
+    seconds = (ms.cast("decimal(20,0)") / 1000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    shown = F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc), pattern)
     return F.concat(shown, F.lit(" " + zone)) if with_zone else shown
 
 

@@ -9,9 +9,15 @@ JSON nulls, objects and arrays are told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+#: Spark's setting to accept objects with a repeated key, whose last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# Stands after a payload when it is parsed; text that no payload holds.
+_END = "end of payload 8c1f5e0b"
+
 
 def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
@@ -27,8 +33,18 @@ def is_utf8(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """VARIANT of a JSON document, or null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON document, or null when the text is not JSON.
+
+    The parser ignores what follows a complete document.  So the text is
+    parsed as the first of two elements of an array, and it is JSON only if
+    the second one is there.  A repeated key is accepted in any session.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set(REPEATED_KEYS, "true")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END}"]')))
+    ended = F.try_variant_get(both, "$[1]", "string") == _END
+    return F.when(ended, F.variant_get(both, "$[0]", "variant"))
 
 
 def json_type(doc: Column) -> Column:

@@ -17,7 +17,7 @@ _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?+(.*)$'
 
 def strip_controls(c: Column) -> Column:
     """Remove leading and trailing characters with code point up to U+0020."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def strip_trailing_cr(c: Column) -> Column:
@@ -37,7 +37,7 @@ _WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\
 
 def is_blank_unicode(c: Column) -> Column:
     """True for a non-empty text made only of Unicode white space."""
-    return (F.length(c) > 0) & c.rlike("^" + _WHITE_SPACE + "+$")
+    return (F.length(c) > 0) & c.rlike(r"\A" + _WHITE_SPACE + r"+\z")
 
 
 def csv_fields(line: Column) -> Column:

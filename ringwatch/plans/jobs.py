@@ -1,13 +1,16 @@
 """End-to-end batch jobs that write their outputs.
 
-Each job reads a data folder and writes to ``out_dir``, replacing what an
-earlier run of the same job wrote, so rerunning a job (or resuming it after a
-failure) never duplicates rows.  Tables are plain parquet folders.
+Each job reads a data folder and writes to ``out_dir``.  The call table grows:
+a run adds the records that it doesn't hold yet, from whatever dump.  The
+other outputs are replaced by each run of their job.  So rerunning a job, or
+resuming it after a failure, never duplicates rows.  Tables are plain parquet
+folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.operators import alerts as A
@@ -19,11 +22,18 @@ NOTE_TOPIC = "customer.notes"
 SCORED_TOPIC = "customer.notes.scored"
 
 
-def _overwrite_by_date(df, path: str, ts_col: str) -> None:
-    """Write partitioned by event date, replacing only the dates present in ``df``."""
-    dated = df.withColumn("event_date", F.to_date(F.col(ts_col)))
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+def _add_records(df: DataFrame, path: str) -> None:
+    """Append the records (broker partition and offset) that the table lacks, by event date."""
+    dated = df.withColumn("event_date", F.to_date("timestamp"))
+    key = ["event_date", "partition", "offset"]
+    try:
+        present = df.sparkSession.read.parquet(path).select(key)
+    except AnalysisException as error:  # the first run finds no table
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        dated = dated.join(present, key, "left_anti")
+    dated.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def detect_call_spikes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -35,8 +45,8 @@ def detect_call_spikes(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 def ingest_call_table(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Typed call table partitioned by event date, plus the quarantine table."""
-    _overwrite_by_date(calls.ingest_calls(spark, data_dir), f"{out_dir}/calls", "timestamp")
-    _overwrite_by_date(calls.call_rejects(spark, data_dir), f"{out_dir}/call_quarantine", "timestamp")
+    _add_records(calls.ingest_calls(spark, data_dir), f"{out_dir}/calls")
+    _add_records(calls.call_rejects(spark, data_dir), f"{out_dir}/call_quarantine")
 
 
 def ingest_note_table(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -49,7 +59,7 @@ def publish_export_notes(spark: SparkSession, data_dir: str, out_dir: str,
                          clock_ms: int | None = None) -> None:
     """Clean every export file (in parallel, each by its own header) and publish unkeyed messages."""
     published = files.publish_notes(spark, data_dir, clock_ms)
-    write_message_folder(published, f"{out_dir}/notes_topic", NOTE_TOPIC)
+    write_message_folder(published, f"{out_dir}/notes_topic/source=exports", NOTE_TOPIC)
     files.note_line_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/note_line_quarantine")
 
 
@@ -57,7 +67,7 @@ def publish_history(spark: SparkSession, data_dir: str, out_dir: str,
                     clock_ms: int | None = None) -> None:
     """Replay the legacy history as messages keyed by account."""
     keyed = files.publish_note_history(spark, data_dir, clock_ms)
-    write_message_folder(keyed, f"{out_dir}/notes_topic", NOTE_TOPIC, key="key")
+    write_message_folder(keyed, f"{out_dir}/notes_topic/source=history", NOTE_TOPIC, key="key")
 
 
 def score_raw_notes(spark: SparkSession, data_dir: str, out_dir: str) -> None:

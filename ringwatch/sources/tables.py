@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+PARSE_TASKS = "spark.ringwatch.parseTasks"
+
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
@@ -16,17 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One table of a data folder (``<data_dir>/<name>.parquet``).
 
-    ``spread``: when the scan yields fewer tasks than the cluster has cores
-    (a file written as one large row group cannot be split), redistribute
-    the rows round-robin before CPU-heavy parsing.  Large inputs already
-    scan as many tasks and are left alone.
+    ``spread`` marks tables whose rows take long to parse.  They are dealt out
+    to as many tasks as the setting ``spark.ringwatch.parseTasks`` says, if it
+    is set.  That helps where a small table lies in one large row group,
+    which a scan can't split; it shuffles the whole table.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if spread and tasks else df
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
