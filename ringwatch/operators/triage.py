@@ -83,6 +83,14 @@ def triage_replies(alerts: DataFrame, replies: DataFrame) -> DataFrame:
         .select(*TRIAGE_COLUMNS)
 
 
+def rate_alerts(alerts: DataFrame, replies: DataFrame) -> DataFrame:
+    """Key, reply id, analysis and threat level of each alert; ``replies`` has ``reply_id`` and ``body`` by alert key."""
+    joined = _parsed(alerts.select("country_prefix", "timestamp").join(replies, ["country_prefix", "timestamp"], "left"))
+    analysed = joined.withColumn("llm_analysis", analysis_text(F.col("body"), F.col("_doc")))
+    return analysed.select("country_prefix", "timestamp", "reply_id", "llm_analysis",
+                           threat_level(F.col("llm_analysis"), F.col("body")).alias("threat_level"))
+
+
 def triage_with_client(alerts: DataFrame, client_factory, in_flight: int = 50,
                        timeout_s: float = 30.0) -> DataFrame:
     """Ask a live chat service about each alert (prompt built by ``alert_prompts``)."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.operators import triage as TR
-from ringwatch.operators.ordering import with_position
 from ringwatch.plans.calls import call_anomalies
 from ringwatch.sources.tables import read_table
 
 COMPLETIONS = "completion_log"
+ALERT_REPLIES = "alert_replies"
 
 
 def _completions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,22 +27,25 @@ def threat_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.threat_levels(_completions(spark, data_dir))
 
 
+def _own_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first recorded reply to the question about each prefix and window."""
+    return read_table(spark, data_dir, ALERT_REPLIES).groupBy(
+        "country_prefix", F.unix_millis("window_end").alias("timestamp")).agg(
+        F.min_by(F.struct("reply_id", "status", "body"), "reply_id").alias("reply")) \
+        .select("country_prefix", "timestamp", "reply.*")
+
+
 def triage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship alerts with a chat model's analysis and threat level.
 
-    The completion log records replies of the chat service without the
-    request they answered, so it is replayed as a stand-in service: each
-    alert is served the recorded reply at position hash(alert) mod n in
-    completion-id order.  A live service plugs in through
+    An alert is rated by the recorded reply about its own prefix and window
+    or, without one, marked as timed out.  A live service plugs in through
     ``operators.triage.triage_with_client``.
     """
-    alerts = call_anomalies(spark, data_dir)
-    completions = with_position(_completions(spark, data_dir).select("completion_id", "status", "body"),
-                                [], "completion_id")
-    total = completions.agg(F.count(F.lit(1)).alias("n"))
-    slots = alerts.select("country_prefix", "timestamp").crossJoin(F.broadcast(total)).select(
-        "country_prefix", "timestamp",
-        (F.pmod(F.xxhash64("country_prefix", "timestamp"), F.col("n")) + 1).alias("position"))
-    replies = slots.join(completions, "position", "left").select(
-        "country_prefix", "timestamp", F.col("status").cast("int").alias("status"), "body")
-    return TR.triage_replies(alerts, replies)
+    replies = _own_replies(spark, data_dir).withColumn("status", F.col("status").cast("int")).drop("reply_id")
+    return TR.triage_replies(call_anomalies(spark, data_dir), replies)
+
+
+def rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spike alert with the chat model's answer to that very alert and its threat level."""
+    return TR.rate_alerts(call_anomalies(spark, data_dir), _own_replies(spark, data_dir))

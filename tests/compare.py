@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["call_messages", "note_messages", "note_lines", "entity_exchanges",
-          "tagger_spans", "completion_log"]
+          "tagger_spans", "completion_log", "alert_replies"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
