@@ -39,25 +39,33 @@ def as_array(entries: DataFrame, size: int) -> DataFrame:
     return dense.agg(F.expr("transform(array_sort(collect_list(e)), e -> e.value)").alias("values"))
 
 
-def rarity(lines: DataFrame) -> DataFrame:
-    """One row with an array: for the words of each counter, a number that grows with the lines that have them."""
+def rarity(lines: DataFrame) -> list[int]:
+    """For the words of each counter, a small number that grows with the lines that have them."""
     counted = lines.select(F.explode(F.expr(HASHES)).alias("hash")) \
-        .groupBy(F.expr(f"pmod(hash, {COUNTERS})").alias("at")).count()
-    return as_array(counted.select("at", F.expr("shiftleft(cast(32 * log2(count + 1) as long), 52)").alias("value")), COUNTERS)
+        .groupBy(F.expr(f"hash & {COUNTERS - 1}").alias("at")).count()
+    ranks = [0] * COUNTERS
+    for at, rank in counted.select("at", F.expr("cast(32 * log2(count + 1) as int)")).collect():
+        ranks[at] = rank
+    return ranks
 
 
-def by_rarity(lines: DataFrame, ranks: DataFrame, percent: int) -> DataFrame:
+def by_rarity(lines: DataFrame, ranks: list[int], percent: int) -> DataFrame:
     """For each line the number of distinct words, ``n``, a sketch, and hashes of its rarest words, rarest first.
 
     A hash has the rank of its word in the upper bits, so numeric order is
     the order of rarity.  Each word flips one bit of the 128 bits ``s0`` and
     ``s1``.  Similar lines have one of the words in ``rare`` in common.
     """
-    bits = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(cast((h & 64) = {} as long), cast(h & 63 as int)))"
-    return lines.select("doc", "line_no", F.expr(HASHES).alias("hashes")).withColumn("ranks", ranks.scalar()).select(
-        "doc", "line_no", F.size("hashes").alias("n"), F.expr(bits.format(0)).alias("s0"), F.expr(bits.format(64)).alias("s1"),
-        F.expr(f"slice(sort_array(transform(hashes, h -> ranks[cast(pmod(h, {COUNTERS}) as int)] + (h & 4503599627370495L))),"
-               f" 1, cast(size(hashes) * {100 - percent} div 100 + 1 as int))").alias("rare"))
+    bits = "aggregate({}, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int)))"
+    # The table of small numbers is a constant; as a column it would be copied for every line.
+    table = "cast(split('" + ",".join(map(str, ranks)) + "', ',') as array<long>)"
+    # Never null, so that Spark sorts plain numbers.
+    ranked = f"shiftleft(coalesce({table}[cast(h & {COUNTERS - 1} as int)], 0L), 52) + (h & 4503599627370495L)"
+    return lines.select("doc", "line_no", F.expr(HASHES).alias("hashes")).select(
+        "doc", "line_no", F.size("hashes").alias("n"), F.expr(bits.format("hashes")).alias("s0"),
+        F.expr(bits.format("filter(hashes, h -> (h & 64) = 0)")).alias("s1"),
+        F.expr(f"slice(sort_array(transform(hashes, h -> {ranked})), 1, "
+               f"cast(size(hashes) * {100 - percent} div 100 + 1 as int))").alias("rare")).withColumn("s0", F.expr("s0 ^ s1"))
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
@@ -79,8 +87,8 @@ def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     asked = pairs.select(F.explode(F.array("early", "late")).alias("place")).select("place.*").distinct()
     table = saved(as_array(asked.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("value")), FILTER_WORDS), "asked")
-    picked = lines.withColumn("slot", F.expr(slot)).withColumn("bits", table.scalar()) \
-        .where("(shiftright(bits[cast(shiftright(slot, 6) as int)], cast(slot & 63 as int)) & 1) = 1")
+    word = F.get(table.scalar(), F.expr(f"cast(shiftright({slot}, 6) as int)"))
+    picked = lines.where(F.call_function("getbit", word, F.expr(f"cast({slot} & 63 as int)")) == 1)
     texts = saved(picked.select("doc", "line_no", "line").join(asked, ["doc", "line_no"], "left_semi"), "texts")
     sides = [texts.select(F.struct("doc", "line_no").alias(side), F.expr(f"array_distinct({WORDS})").alias(f"{side}_words"))
              for side in ("early", "late")]
@@ -95,7 +103,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(LONG_ENOUGH)
     lines = saved(lines.groupBy(F.xxhash64(F.lower("line")).alias("same"))
                   .agg(F.min(F.struct("doc", "line_no", "line")).alias("first")).select("first.*"), "lines")
-    ranked = saved(by_rarity(lines, saved(rarity(lines), "rarity"), percent), "ranked")
+    ranked = saved(by_rarity(lines, rarity(lines), percent), "ranked")
     place, entry = ["doc", "line_no"], ["doc", "line_no", "n", "s0", "s1", "place"]
     ends = [F.struct(f"{side}.doc", f"{side}.line_no").alias(name) for side, name in (("a", "early"), ("b", "late"))]
 
