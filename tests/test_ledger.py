@@ -58,3 +58,10 @@ def test_call_behind_a_scored_window_counts_and_is_listed(spark):
 def test_published_messages_equal_those_of_the_batch_job(spark, sf001):
     got = streams.publish_alert_stream(spark, sf001)
     assert sorted(got.collect()) == sorted(calls.alert_messages(spark, sf001).select(got.columns).collect())
+
+
+def test_note_lines_arrive_once(spark, sf001):
+    got = streams.watch_note_files(spark, sf001)
+    text = F.regexp_replace(F.make_valid_utf8(F.col("line").cast("string")), "\\r\\z", "").alias("text")
+    want = read_table(spark, sf001, "note_lines").select("path", "line_number", "arrived", text)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
