@@ -10,6 +10,7 @@ together; chunks whose ids don't agree with that are joined and encoded anew.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,10 +25,13 @@ from ringwatch.llm.hashing import WHITE, blocks, gather, kept_in_worker, mix
 #: Mean number of words from one cut to the next.
 SPACING = 64
 #: What a task remembers; beyond these numbers it starts anew.
-CHUNKS, WORDS = 30_000, 500_000
+CHUNKS, WORDS = 30_000, 1_000_000
 
 _WINDOW = 8
 
+#: A point or comma between a letter and white space.
+FINAL_POINT = re.compile(rb"(?<=[a-z])([.,])(?=[ \t-\r]|$)")
+
 
 def load(path: str) -> Tokenizer:
     """The tokenizer in a file, without the truncation and padding that the file may set."""
@@ -66,6 +70,10 @@ class ChunkEncoder:
         self._forget_words()
         a, b, joined = self._encode([b"One, 2", b"tWo's", b"One, 2 \n\ttWo's "])
         self.words_alone = a + b == joined  # white space only separates words
+        # Words that differ in case or in a final point or comma then need not be encoded one by one.
+        whole, low, parts = self._encode([b"Some wOrds, and\nMORE. ", b"some words, and more.", b"some words , and more ."])
+        self.plain_words = self.words_alone and whole == low == parts
+        self.added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def _forget_words(self) -> None:
         self.words: dict[bytes, int] = {}
@@ -93,11 +101,19 @@ class ChunkEncoder:
         at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         return self.ids[gather(self.starts[at], self.lengths[at])], self.lengths[at]
 
+    def _split(self, chunk: bytes) -> list[bytes]:
+        """Words of a chunk, in fewer forms where the tokenizer doesn't tell them apart."""
+        if self.plain_words:
+            low = chunk.lower()
+            if not any(text in low for text in self.added):
+                return FINAL_POINT.sub(rb" \1", low).split()
+        return chunk.split()
+
     def _learn(self, chunks: list[bytes]) -> None:
         if not self.words_alone:
             self.chunks.update(zip(chunks, (np.array(ids, np.int32) for ids in self._encode(chunks))))
         elif chunks:
-            words = [c.split() for c in chunks]
+            words = [self._split(c) for c in chunks]
             ids, lengths = self._word_ids(list(chain.from_iterable(words)))
             total = np.concatenate([[0], np.cumsum(lengths)])
             ends = total[np.cumsum([len(w) for w in words])]
