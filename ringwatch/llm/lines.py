@@ -4,7 +4,8 @@ An exact set-similarity join on the words of lines.  The words of a line are
 ordered from the rarest to the most frequent, so similar lines must share one
 of their first few words.  Pairs that do are filtered by length, by the
 places of the shared word and by a small parity sketch, and verified on all
-words.
+words.  Lines of so few words that only equal sets of words are similar enough
+are grouped by that set instead.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ringwatch.llm.storage import saved
 
-#: Lines with fewer words are left alone.
-LEAST_WORDS = 5
 #: Share of the words of either line, in %, that similar lines have in common.
 PERCENT = 80
 #: Counters for the frequency of words; words that fall on one counter count as equally rare.
@@ -29,7 +28,7 @@ FILTER_WORDS = 1 << 16
 WHITE = "[ \\\\t-\\\\r]+"  # as in a SQL string
 WORDS = f"array_remove(split(lower(line), '{WHITE}'), '')"
 HASHES = f"array_distinct(transform({WORDS}, word -> xxhash64(word)))"
-LONG_ENOUGH = f"line rlike '^[ \\\\t-\\\\r]*([^ \\\\t-\\\\r]+[ \\\\t-\\\\r]+){{{LEAST_WORDS - 1}}}[^ \\\\t-\\\\r]'"
+HAS_WORD = "line rlike '[^ \\\\t-\\\\r]'"
 
 
 def as_array(entries: DataFrame, size: int) -> DataFrame:
@@ -55,14 +54,17 @@ def by_rarity(lines: DataFrame, ranks: list[int], percent: int) -> DataFrame:
     A hash has the rank of its word in the upper bits, so numeric order is
     the order of rarity.  Each word flips one bit of the 128 bits ``s0`` and
     ``s1``.  Similar lines have one of the words in ``rare`` in common.
+    ``words`` is the set of words where one more word makes a line too
+    different, and null for longer lines.
     """
     bits = "aggregate({}, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int)))"
     # The table of small numbers is a constant; as a column it would be copied for every line.
     table = "cast(split('" + ",".join(map(str, ranks)) + "', ',') as array<long>)"
     # Never null, so that Spark sorts plain numbers.
     ranked = f"shiftleft(coalesce({table}[cast(h & {COUNTERS - 1} as int)], 0L), 52) + (h & 4503599627370495L)"
-    return lines.select("doc", "line_no", F.expr(HASHES).alias("hashes")).select(
-        "doc", "line_no", F.size("hashes").alias("n"), F.expr(bits.format("hashes")).alias("s0"),
+    words = f"if(100 * size(hashes) < {percent} * (size(hashes) + 1), array_sort(array_distinct({WORDS})), null)"
+    return lines.select("doc", "line_no", "line", F.expr(HASHES).alias("hashes")).select(
+        "doc", "line_no", F.expr(words).alias("words"), F.size("hashes").alias("n"), F.expr(bits.format("hashes")).alias("s0"),
         F.expr(bits.format("filter(hashes, h -> (h & 64) = 0)")).alias("s1"),
         F.expr(f"slice(sort_array(transform(hashes, h -> {ranked})), 1, "
                f"cast(size(hashes) * {100 - percent} div 100 + 1 as int))").alias("rare")).withColumn("s0", F.expr("s0 ^ s1"))
@@ -99,11 +101,14 @@ def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Places of the lines that stay, among those of ``LEAST_WORDS`` words or more; ``docs`` has ``doc`` and ``text``."""
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(LONG_ENOUGH)
+    """Places of the lines that stay, among those with a word; ``docs`` has ``doc`` and ``text``."""
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(HAS_WORD)
     lines = saved(lines.groupBy(F.xxhash64(F.lower("line")).alias("same"))
                   .agg(F.min(F.struct("doc", "line_no", "line")).alias("first")).select("first.*"), "lines")
-    ranked = saved(by_rarity(lines, rarity(lines), percent), "ranked")
+    described = saved(by_rarity(lines, rarity(lines), percent), "ranked")
+    few_words = described.where("words is not null").groupBy("words") \
+        .agg(F.min(F.struct("doc", "line_no")).alias("first")).select("first.*")
+    ranked = described.where("words is null").drop("words")
     place, entry = ["doc", "line_no"], ["doc", "line_no", "n", "s0", "s1", "place"]
     ends = [F.struct(f"{side}.doc", f"{side}.line_no").alias(name) for side, name in (("a", "early"), ("b", "late"))]
 
@@ -122,7 +127,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)")
         & may_match("a", "b", percent)).select(ends)
     also_gone = saved(verified(pairs, lines, percent), "gone")
-    return left.select(place).join(also_gone, place, "left_anti")
+    return left.select(place).join(also_gone, place, "left_anti").union(few_words)
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -131,17 +136,17 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Lines are ordered by ``key`` and their place in the text.  A line goes if
     an earlier one has ``percent`` % of the words of both in common or more,
     case aside.  Every line that goes is similar to an earlier one, and no two
-    lines that stay are similar.  Lines with fewer than 5 words stay.  A null
-    text stays null.  Rows that share a ``key`` and a text are one document
+    lines that stay are similar.  Lines without a word stay.  A null text
+    stays null.  Rows that share a ``key`` and a text are one document
     and keep the same lines; other columns are passed on.
     """
     narrow = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     kept = repeated_lines(narrow, percent).groupBy("doc").agg(F.collect_set("line_no").alias("_kept"))
     marked = docs.drop("n_lines_removed").join(kept.withColumnRenamed("doc", key), key, "left") \
         .withColumn("_lines", F.split(text, "\n"))
-    # Places of the lines that stay: short ones, and all those of a row without a key.
-    short = f"filter(transform(_lines, (line, i) -> if(`{key}` is null or not ({LONG_ENOUGH}), i, -1)), i -> i >= 0)"
-    stay = F.expr(f"sort_array(array_union({short}, coalesce(_kept, array())))")
+    # Places of the lines that stay: those without a word, and all those of a row without a key.
+    blank = f"filter(transform(_lines, (line, i) -> if(`{key}` is null or not ({HAS_WORD}), i, -1)), i -> i >= 0)"
+    stay = F.expr(f"sort_array(array_union({blank}, coalesce(_kept, array())))")
     return marked.withColumn("_stay", stay).withColumn(
         text, F.expr("array_join(transform(_stay, i -> _lines[i]), '\n')")).withColumn(
         "n_lines_removed", F.coalesce(F.size("_lines") - F.size("_stay"), F.lit(0)).cast("long")) \

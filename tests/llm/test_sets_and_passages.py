@@ -91,8 +91,8 @@ def test_lines_that_stay_are_unlike_and_those_that_go_are_not(spark):
             found = [w for w in line.lower().split(" ") if w]
             kept = bool(left) and left[0] == line
             left = left[1:] if kept else left
-            assert kept or len(found) >= 5
-            if len(found) >= 5:
+            assert kept or found
+            if found:
                 (stay if kept else gone).append(frozenset(found))
         assert not [x for x in left if x]
     alike = lambda a, b: 5 * len(a & b) >= 4 * len(a | b)
@@ -100,6 +100,14 @@ def test_lines_that_stay_are_unlike_and_those_that_go_are_not(spark):
     assert all(any(alike(a, b) for b in stay + gone if b is not a) for a in gone)
 
 
+def test_lines_of_few_words_go_too(spark):
+    texts = ["All rights reserved.\n\nred green blue grey pink", "all  rights reserved.\n\nred green blue grey\nHome",
+             "home home home home home home\nred green blue\nreserved. rights all\nHome page"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in lines.remove_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\nHome", 2), 2: ("red green blue\nHome page", 2)}
+
+
 def edits(item: str, text: str) -> int:
     """Fewest edits between the item and any passage of the text."""
     row = [0] * (len(text) + 1)
