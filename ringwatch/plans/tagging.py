@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.operators import tagging as TG
 from ringwatch.plans.notes import ingest_notes
-from ringwatch.session import fresh_work_dir, ship_package
+from ringwatch.session import fresh_work_dir
 from ringwatch.sources.tables import read_table
 
 SPANS = "tagger_spans"
@@ -27,37 +27,24 @@ def group_entities_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return TG.group_entities(_spans(spark, data_dir), distinct=False)
 
 
-def train_tagger(spark: SparkSession, data_dir: str, train: DataFrame | None = None) -> str:
-    """Train the gazetteer tagger from recorded spans; returns the model file path.
-
-    The model is written by Spark as one parquet file in the shared work
-    folder, from which each worker loads it once.
-    """
+def train_tagger(spark: SparkSession, data_dir: str, train: DataFrame | None = None) -> DataFrame:
+    """Dictionary of the in-cluster tagger, learnt from recorded spans and kept as a table."""
     work = fresh_work_dir(spark, "tagger-model")
     entries = TG.train_gazetteer(train if train is not None else _spans(spark, data_dir))
-    entries.coalesce(1).write.parquet(work)
-    files = [f for f in spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work)
-             .getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-             .globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work + "/*.parquet"))]
-    return files[0].getPath().toString()
+    entries.write.parquet(work)
+    return spark.read.schema(entries.schema).parquet(work)
 
 
 def tag_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every recorded sentence with the in-cluster tagger (model loaded once per worker)."""
-    ship_package(spark)
-    model = train_tagger(spark, data_dir)
+    """Tag every recorded sentence with the in-cluster tagger."""
     sentences = _spans(spark, data_dir).select("sentence_id", "text")
-    tagged = TG.tag_entities(sentences, "text", TG.gazetteer_loader(model), model)
-    return tagged.select("sentence_id", "text", "spans")
+    return TG.tag_phrases(sentences, "text", train_tagger(spark, data_dir))
 
 
 def enrich_notes_in_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes enriched by the in-cluster tagger, spans grouped into the seven lists."""
-    ship_package(spark)
-    model = train_tagger(spark, data_dir)
     notes = ingest_notes(spark, data_dir).select("partition", "offset", "text")
-    tagged = TG.tag_entities(notes, "text", TG.gazetteer_loader(model), model)
-    return TG.grouped_entities(tagged, ["partition", "offset"])
+    return TG.grouped_entities(TG.tag_phrases(notes, "text", train_tagger(spark, data_dir)), ["partition", "offset"])
 
 
 def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +53,6 @@ def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     The tagger is trained on four fifths of the recorded sentences (chosen by
     a hash of the sentence id) and scored on the rest.
     """
-    ship_package(spark)
     train, test = TG.held_out_split(_spans(spark, data_dir))
-    model = train_tagger(spark, data_dir, train)
-    tagged = TG.tag_entities(test.select("sentence_id", "text", F.col("spans").alias("expected")),
-                             "text", TG.gazetteer_loader(model), model)
-    return TG.tagging_accuracy(tagged)
+    sentences = test.select("sentence_id", "text", F.col("spans").alias("expected"))
+    return TG.tagging_accuracy(TG.tag_phrases(sentences, "text", train_tagger(spark, data_dir, train)))
