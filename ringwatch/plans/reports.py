@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ringwatch.operators import anomaly
 from ringwatch.operators import calls as C
 from ringwatch.operators import reports as R
 from ringwatch.operators import windows as W
@@ -28,6 +30,18 @@ def caller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.caller_profiles(C.international_calls(S.accepted(parsed)))
 
 
+def call_anomalies_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike alerts of calls counted in the window in which they reached the topic.
+
+    The topic records no arrival times, so a call arrives at the newest
+    timestamp that its partition has seen by then.
+    """
+    parsed = S.parse_calls(read_table(spark, data_dir, calls.CALLS, spread=True), fields=["from_address"])
+    seen = R.with_arrival(distinct_records(parsed)).withColumn("timestamp", F.col("arrived"))
+    counts = W.window_counts(C.international_calls(seen.where("reject_reason is null")))
+    return anomaly.anomalies(anomaly.rolling_call_stats(counts))
+
+
 def late_call_effect(spark: SparkSession, data_dir: str, bound_ms: int = 30_000) -> DataFrame:
     """Alert windows with all calls and without the late ones that an event-time detector drops."""
     parsed = S.parse_calls(read_table(spark, data_dir, calls.CALLS, spread=True), fields=["from_address"])

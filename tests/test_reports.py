@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringwatch.plans import calls, files, models, notes, reports, triage
+from ringwatch.sources.tables import read_table
 
 
 @pytest.fixture(params=["sf001", "odd_dir"])
@@ -44,6 +45,17 @@ def test_caller_profiles(spark, folder):
                                 min(t for t, _ in made), max(t for t, _ in made))
 
 
+def test_alerts_by_arrival(spark, folder):
+    newest, arrived = {}, {}
+    records = read_table(spark, folder, "call_messages").select("partition", "offset", "timestamp").distinct()
+    for partition, offset, at in sorted(records.collect()):
+        newest[partition] = arrived[partition, offset] = max(at, newest.get(partition, at))
+    prefixed = calls.international_calls(spark, folder).collect()
+    want = Counter((r["country_prefix"], int(arrived[r["partition"], r["offset"]].timestamp()) // 300) for r in prefixed)
+    got = reports.call_anomalies_by_arrival(spark, folder).collect()
+    assert got and all(r["calls"] == want[r["country_prefix"], r["timestamp"] // 300_000 - 1] for r in got)
+
+
 def test_late_calls(spark, folder):
     rows = reports.late_call_effect(spark, folder).collect()
     full = {(r["country_prefix"], r["timestamp"], r["calls"]) for r in calls.call_anomalies(spark, folder).collect()}
