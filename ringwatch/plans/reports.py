@@ -42,6 +42,14 @@ def call_anomalies_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.anomalies(anomaly.rolling_call_stats(counts))
 
 
+def call_anomalies_event_time(spark: SparkSession, data_dir: str, bound_ms: int = 30_000) -> DataFrame:
+    """Spike alerts of a detector that drops the calls which come ``bound_ms`` or more after their window."""
+    parsed = S.parse_calls(read_table(spark, data_dir, calls.CALLS, spread=True), fields=["from_address"])
+    on_time = R.on_time_records(distinct_records(parsed), bound_ms)
+    counts = W.window_counts(C.international_calls(on_time.where("reject_reason is null")))
+    return anomaly.anomalies(anomaly.rolling_call_stats(counts))
+
+
 def late_call_effect(spark: SparkSession, data_dir: str, bound_ms: int = 30_000) -> DataFrame:
     """Alert windows with all calls and without the late ones that an event-time detector drops."""
     parsed = S.parse_calls(read_table(spark, data_dir, calls.CALLS, spread=True), fields=["from_address"])

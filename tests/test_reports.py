@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringwatch.plans import calls, files, models, notes, reports, triage
+from ringwatch.sources.schemas import MESSAGE_SCHEMA
 from ringwatch.sources.tables import read_table
 
 
@@ -65,6 +67,16 @@ def test_late_calls(spark, folder):
     assert all(r["on_time_calls"] == r["calls"] and r["on_time_anomaly"] for r in never) and len(never) == len(full)
 
 
+def test_calls_behind_the_bound_are_not_scored(spark, tmp_path):
+    # Made-up calls: 20 quiet windows, then a burst of 60 calls whose last 40 come after a call from two windows later.
+    at = [(300 * i, 1) for i in range(20)] + [(6000, 20), (6630, 1), (6000, 40)]
+    seconds = [s for s, n in at for _ in range(n)]
+    rows = [(None, b'{"from_address": "+4420000000"}', "calls", 0, i, datetime.fromtimestamp(s, timezone.utc)) for i, s in enumerate(seconds)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/call_messages.parquet")
+    assert [r["calls"] for r in calls.call_anomalies(spark, str(tmp_path)).collect()] == [60]
+    assert [r["calls"] for r in reports.call_anomalies_event_time(spark, str(tmp_path)).collect()] == [20]
+
+
 def test_failed_requests_are_those_without_an_answer(spark, folder):
     failed = reports.failed_note_requests(spark, folder).collect()
     enriched = models.enrich_notes(spark, folder)
