@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -102,12 +102,22 @@ class ChunkEncoder:
         return self.ids[gather(self.starts[at], self.lengths[at])], self.lengths[at]
 
     def _split(self, chunk: bytes) -> list[bytes]:
-        """Words of a chunk, in fewer forms where the tokenizer doesn't tell them apart."""
-        if self.plain_words:
-            low = chunk.lower()
-            if not any(text in low for text in self.added):
-                return FINAL_POINT.sub(rb" \1", low).split()
-        return chunk.split()
+        """Words of a chunk, in fewer forms where the tokenizer doesn't tell them apart.
+
+        Only ASCII words change: others may compose with a mark in one case
+        and not in the other.
+        """
+        if not self.plain_words:
+            return chunk.split()
+        low = chunk.lower()
+        if any(text in low for text in self.added):
+            return chunk.split()
+        if chunk.isascii():
+            return FINAL_POINT.sub(rb" \1", low).split()
+        words = []
+        for plain, run in groupby(chunk.split(), bytes.isascii):
+            words += FINAL_POINT.sub(rb" \1", b" ".join(run).lower()).split() if plain else run
+        return words
 
     def _learn(self, chunks: list[bytes]) -> None:
         if not self.words_alone:

@@ -93,6 +93,13 @@ def test_ids_equal_those_of_whole_texts(tokenizers, name, spacing):
     assert got == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_capitals_that_do_not_compose_with_their_mark(tokenizers):
+    tokenizer = encoding.load(os.path.join(tokenizers, "word_bpe_49k.json"))
+    texts = ["Some H\u0331 J\u030c, T\u0308. W\u030a Y\u030aa. and More.", "J\u030c"]
+    got = [ids.tolist() for ids in encoding.ChunkEncoder(tokenizer).encode([t.encode() for t in texts])]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_encoding_and_decoding_of_a_table(spark, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     tokenizer, texts = encoding.load(path), {r[0]: r[1] for r in rows()}
