@@ -122,8 +122,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     gone = saved(verified(first_pairs, lines, percent), "gone")
 
     left = ranked.join(gone, place, "left_anti")
-    rows = entries(left, "rare")
-    pairs = rows.alias("a").join(rows.alias("b"), F.expr(
+    # A line that went may be the only earlier one like a line that is left.
+    pairs = entries(ranked, "rare").alias("a").join(entries(left, "rare").alias("b"), F.expr(
         "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)")
         & may_match("a", "b", percent)).select(ends)
     also_gone = saved(verified(pairs, lines, percent), "gone")

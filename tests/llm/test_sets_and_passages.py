@@ -108,6 +108,15 @@ def test_lines_of_few_words_go_too(spark):
     assert got == {0: (texts[0], 0), 1: ("\nHome", 2), 2: ("red green blue\nHome page", 2)}
 
 
+def test_line_goes_if_its_only_match_went(spark):
+    base, common = [f"base{i}" for i in range(12)], ["often", "seen"]
+    chain = [base, ["often", *base[1:]], [*common, *base[2:]]]
+    others = [[*common, *(f"other{i}x{k}" for k in range(10))] for i in range(8)]
+    text = "\n".join(" ".join(line) for line in chain + others)
+    got = lines.remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got["text"].split("\n"), got["n_lines_removed"]) == ([" ".join(line) for line in [base, *others]], 2)
+
+
 def edits(item: str, text: str) -> int:
     """Fewest edits between the item and any passage of the text."""
     row = [0] * (len(text) + 1)
