@@ -178,6 +178,23 @@ def test_note_stream_resumes_positions_after_restart(spark, sf001):
     assert _rows(spark.read.parquet(f"{work}/progress").select(*batch.columns)) == _rows(batch)
 
 
+def test_note_stream_takes_notes_in_any_order_once(spark, sf001):
+    from ringwatch.session import fresh_work_dir
+    from ringwatch.streaming.notes import run_enrich_note_stream
+
+    work = fresh_work_dir(spark, "note-order")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    table = pq.read_table(os.path.join(sf001, "note_messages.parquet")).to_pandas()
+    late = table["offset"] > table["offset"].median()
+    for i, part in enumerate([table[late], table[~late], table[late]]):
+        write_part(part, incoming, i)
+    run_enrich_note_stream(message_stream(spark, incoming, 1), models.replies(spark, sf001), f"{work}/previews",
+                           f"{work}/progress", f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    totals = spark.read.parquet(f"{work}/checkpoint-totals").groupBy("partition").agg({"notes": "max"})
+    assert _rows(totals) == _rows(notes.ingest_notes(spark, sf001).groupBy("partition").count())
+
+
 def test_window_counts_keep_calls_of_lagging_partitions(spark, sf001):
     from ringwatch.session import fresh_work_dir
 
