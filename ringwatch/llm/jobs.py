@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import (decontamination, encoding, language, lines, personal_data, quality, sharding,
-                           similarity, substrings, toxicity)
+from ringwatch.llm import (decontamination, encoding, language, lines, periodic, personal_data, quality, sharding,
+                           similarity, substrings, suffix_tree, toxicity, turns)
 from ringwatch.sources.tables import read_table
 
 #: The tokenizer file in the folder that the environment variable TOKENIZER_DIR names.
@@ -99,3 +99,31 @@ def repeated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return substrings.remove_repeated_passages(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", F.expr("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model learnt from nine tenths of them."""
+    scored = suffix_tree.score_texts(documents(spark, data_dir), ~in_fold(10, 0))
+    return scored.select("doc_id", in_fold(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest, and digests of all and of the text without repetitions."""
+    longest = "array_max(transform(runs, r -> struct(r.length as length, -r.start as start, -r.period as period)))"
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return periodic.collapse_runs(docs).withColumn("longest", F.expr(longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(listed), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def repair_digests(damaged: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations``, also of those without a turn in ``damaged``."""
+    found = turns.summarize_repairs(damaged, turns.repair_turns(damaged)).withColumnRenamed("conv_id", "of")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return conversations.join(found, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("repaired_sha256"))
