@@ -76,8 +76,9 @@ def test_probabilities_of_next_words_sum_to_one():
     known = ["a b a b c", "b a c a b", "a b c"] * 4
     for context in ("", "b", "a b", "c a", "new"):
         texts = known + [f"{context} {word}" for word in ("a", "b", "c", "new", "")]
-        block = suffix_tree.Block(texts, np.arange(len(texts)) < len(known), {}, 3, 3, 2)
-        counts = block.distinct[1][1]
+        block = suffix_tree.Block(texts, np.arange(len(texts)) < len(known), {}, 3, 2)
+        counts = block.own[1][1]
+        block.known = {kind: gains for kind, (_, gains) in block.gains(counts.sum(), (counts > 0).sum(), 2, 2).items()}
         chances = block.chances(counts.sum(), (counts > 0).sum(), 2, 2, 0.0)
         starts = np.cumsum(block.lengths) - block.lengths
         assert chances[starts[len(known):] + len(context.split())].sum() == pytest.approx(1)
