@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringwatch.operators import sequence_tagger
 from ringwatch.operators import tagging as TG
 from ringwatch.plans.notes import ingest_notes
-from ringwatch.session import fresh_work_dir
+from ringwatch.session import ship_package
 from ringwatch.sources.tables import read_table
 
 SPANS = "tagger_spans"
@@ -27,24 +28,25 @@ def group_entities_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return TG.group_entities(_spans(spark, data_dir), distinct=False)
 
 
-def train_tagger(spark: SparkSession, data_dir: str, train: DataFrame | None = None) -> DataFrame:
-    """Dictionary of the in-cluster tagger, learnt from recorded spans and kept as a table."""
-    work = fresh_work_dir(spark, "tagger-model")
-    entries = TG.train_gazetteer(train if train is not None else _spans(spark, data_dir))
-    entries.write.parquet(work)
-    return spark.read.schema(entries.schema).parquet(work)
+def tag_as_recorded(df: DataFrame, text_col: str, recorded: DataFrame) -> DataFrame:
+    """Add ``spans`` by a tagger that is trained on recorded ones, in their usual spelling."""
+    spark = df.sparkSession
+    ship_package(spark)
+    model = sequence_tagger.train(recorded)
+    shared = spark.sparkContext.broadcast((model.weights, model.steps))
+    return TG.tag_texts(df, text_col, lambda: sequence_tagger.SequenceTagger(*shared.value), TG.train_gazetteer(recorded))
 
 
 def tag_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every recorded sentence with the in-cluster tagger."""
-    sentences = _spans(spark, data_dir).select("sentence_id", "text")
-    return TG.tag_phrases(sentences, "text", train_tagger(spark, data_dir))
+    recorded = _spans(spark, data_dir)
+    return tag_as_recorded(recorded.select("sentence_id", "text"), "text", recorded)
 
 
 def enrich_notes_in_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes enriched by the in-cluster tagger, spans grouped into the seven lists."""
     notes = ingest_notes(spark, data_dir).select("partition", "offset", "text")
-    return TG.grouped_entities(TG.tag_phrases(notes, "text", train_tagger(spark, data_dir)), ["partition", "offset"])
+    return TG.grouped_entities(tag_as_recorded(notes, "text", _spans(spark, data_dir)), ["partition", "offset"])
 
 
 def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +57,4 @@ def tagger_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = TG.held_out_split(_spans(spark, data_dir))
     sentences = test.select("sentence_id", "text", F.col("spans").alias("expected"))
-    return TG.tagging_accuracy(TG.tag_phrases(sentences, "text", train_tagger(spark, data_dir, train)))
+    return TG.tagging_accuracy(tag_as_recorded(sentences, "text", train))

@@ -62,7 +62,7 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
 
 # Modules whose classes and functions run inside Python workers.
 WORKER_MODULES = ("ringwatch.streaming.calls", "ringwatch.operators.tagging",
-                  "ringwatch.operators.inference")
+                  "ringwatch.operators.sequence_tagger", "ringwatch.operators.inference")
 
 
 def ship_package(spark: SparkSession) -> None:
