@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 KAFKA_ACKS = "all"
 
@@ -37,3 +38,11 @@ def write_kafka(df: DataFrame, servers: str, topic: str, key: str | None = None,
     for k, v in kafka_options(servers, topic, acks).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def write_kafka_stream(df: DataFrame, servers: str, topic: str, checkpoint: str, key: str | None = None,
+                       value: str = "value", trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream to Kafka as its rows come (needs the Kafka connector on the classpath)."""
+    writer = as_messages(df, topic, key, value).drop("topic").writeStream.format("kafka") \
+        .options(**kafka_options(servers, topic)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ringwatch.sources.tables import MESSAGE_COLUMNS, RECORD_KEY
 
 
-def _existing_keys(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame | None:
+def existing_keys(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame | None:
+    """Record keys of a table within the offsets that the batch spans; None if there is no table yet."""
     try:
         table = spark.read.parquet(table_path)
     except Exception as exc:  # the first load finds no table
@@ -40,7 +41,7 @@ def land_messages(batch: DataFrame, table_path: str) -> int:
     """Insert the batch's new records into the message table; returns rows inserted."""
     spark = batch.sparkSession
     records = batch.select(*MESSAGE_COLUMNS).dropDuplicates(RECORD_KEY)
-    present = _existing_keys(spark, table_path, records)
+    present = existing_keys(spark, table_path, records)
     fresh = records if present is None else records.join(present, RECORD_KEY, "left_anti")
     fresh = fresh.persist()
     try:
