@@ -9,13 +9,24 @@ reads back only the offset range it touches in each partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringwatch.sources.tables import MESSAGE_COLUMNS, RECORD_KEY
 
 
+def within_offsets(batch: DataFrame) -> Column:
+    """True for records within the offsets that the batch spans in each broker partition."""
+    # One row per (topic, partition) in the batch: bounded by the broker's partitions.
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    touched = F.lit(False)
+    for r in ranges:
+        touched |= ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                    & F.col("offset").between(r["lo"], r["hi"]))
+    return touched
+
+
 def existing_keys(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame | None:
     """Record keys of a table within the offsets that the batch spans; None if there is no table yet."""
     try:
@@ -24,17 +35,7 @@ def existing_keys(spark: SparkSession, table_path: str, batch: DataFrame) -> Dat
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    # One row per (topic, partition) in the batch: bounded by the broker's partitions.
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"),
-                                                      F.max("offset").alias("hi")).collect()
-    if not ranges:
-        return None
-    touched = None
-    for r in ranges:
-        cond = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                & F.col("offset").between(r["lo"], r["hi"]))
-        touched = cond if touched is None else touched | cond
-    return table.where(touched).select(*RECORD_KEY)
+    return table.where(within_offsets(batch)).select(*RECORD_KEY)
 
 
 def land_messages(batch: DataFrame, table_path: str) -> int:
