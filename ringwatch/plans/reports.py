@@ -9,7 +9,7 @@ from ringwatch.operators import anomaly
 from ringwatch.operators import calls as C
 from ringwatch.operators import reports as R
 from ringwatch.operators import windows as W
-from ringwatch.plans import calls, files, models, notes
+from ringwatch.plans import calls, files, models, notes, triage
 from ringwatch.sources import calls as S
 from ringwatch.sources.tables import distinct_records, read_table
 
@@ -24,6 +24,17 @@ def note_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.note_account_activity(notes.ingest_notes(spark, data_dir))
 
 
+def account_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money amounts named in each account's notes per day, to compare with the books."""
+    return R.account_amounts(models.enrich_notes(spark, data_dir))
+
+
+def call_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike alerts of one country merged into incidents, with their reach and worst rating."""
+    parsed = S.parse_calls(read_table(spark, data_dir, calls.CALLS, spread=True), fields=["from_address", "from_country_code"])
+    return R.call_incidents(triage.rate_alerts(spark, data_dir), C.international_calls(S.accepted(parsed)))
+
+
 def caller_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, called numbers and bursts of every foreign calling number."""
     parsed = S.parse_calls(read_table(spark, data_dir, calls.CALLS, spread=True), fields=["from_address", "to_address"])

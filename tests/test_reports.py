@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ringwatch.operators.reports import account_amounts
 from ringwatch.plans import calls, files, models, notes, reports, triage
 from ringwatch.sources.schemas import MESSAGE_SCHEMA
 from ringwatch.sources.tables import read_table
@@ -111,3 +114,53 @@ def test_alerts_are_rated_by_their_own_replies(spark, folder):
         assert (r["llm_analysis"] == "TIMEOUT" and r["threat_level"] == "UNKNOWN") == (body is None)
     by_key = {(r["country_prefix"], r["timestamp"]): r["llm_analysis"] for r in rated}
     assert {(r["country_prefix"], r["timestamp"]): r["analysis"] for r in triage.triage_alerts(spark, folder).collect()} == by_key
+
+
+def test_account_amounts(spark, sf001):
+    notes = {(r.can, r.note_type, r.text, r.timestamp): set(r.AMOUNT) for r in models.enrich_notes(spark, sf001).where("size(AMOUNT) > 0").collect()}
+    want = defaultdict(lambda: [0, 0, Decimal(0), 0])
+    for (can, _, _, ms), values in notes.items():
+        row = want[can, ms // 86_400_000 * 86_400_000]
+        row[0] += 1
+        for value in values:
+            bare = re.fullmatch(r"\$?([0-9]{1,12}(?:\.[0-9]{1,2})?)", value.replace(",", "").replace(" ", ""))
+            if bare:
+                row[1] += 1
+                row[2] += Decimal(bare[1])
+            else:
+                row[3] += 1
+    got = {(r.can, r.day_start): [r.notes, r.amounts, r.total, r.unread] for r in reports.account_amounts(spark, sf001).collect()}
+    assert got == want and len(got) > 10
+
+
+def test_amounts_that_can_and_cannot_be_read(spark):
+    named = ["$1,200.5", "ten dollars", "-$5", "7", "7", "1 000.25", "$", "1234567890123", "3.999", "4\n"]
+    notes = spark.createDataFrame([("a", "T", "x", 5, named), ("a", "T", "x", 5, named), ("a", "T", "y", 5, [])],
+                                  "can string, note_type string, text string, timestamp long, AMOUNT array<string>")
+    assert [tuple(r) for r in account_amounts(notes).collect()] == [("a", 0, 1, 3, Decimal("2207.75"), 6)]
+
+
+def test_call_incidents(spark, sf001):
+    rated = {(r.country_prefix, r.timestamp): r.threat_level for r in triage.rate_alerts(spark, sf001).collect()}
+    calls_of = defaultdict(list)
+    for r in calls.international_calls(spark, sf001).select(
+            "country_prefix", "from_country_code", "from_address", F.unix_millis("timestamp").alias("ms")).collect():
+        calls_of[r.country_prefix, r.ms // 300_000 * 300_000 + 300_000].append(r)
+    by_country = defaultdict(list)
+    for prefix, end in rated:
+        codes = Counter(r.from_country_code for r in calls_of[prefix, end] if r.from_country_code is not None)
+        by_country[min(codes, key=lambda c: (-codes[c], c), default=None)].append((end, prefix))
+    want = set()
+    for code, alerts in by_country.items():
+        runs = []
+        for end, prefix in sorted(alerts):
+            if not runs or end - runs[-1][-1][0] > 300_000:
+                runs.append([])
+            runs[-1].append((end, prefix))
+        for run in runs:
+            rows = [r for end, prefix in run for r in calls_of[prefix, end]]
+            level = min((rated[prefix, end] for end, prefix in run), key=["CRITICAL", "HIGH", "MEDIUM", "LOW", "UNKNOWN"].index)
+            want.add((code, run[0][0] - 300_000, run[-1][0], len(run), tuple(sorted({p for _, p in run})), len(rows),
+                      len({r.from_address for r in rows}), level))
+    got = [(*r[:4], tuple(r[4]), *r[5:]) for r in reports.call_incidents(spark, sf001).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
