@@ -74,6 +74,7 @@ class ChunkEncoder:
         whole, low, parts = self._encode([b"Some wOrds, and\nMORE. ", b"some words, and more.", b"some words , and more ."])
         self.plain_words = self.words_alone and whole == low == parts
         self.added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.tokens = np.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], object)
 
     def _forget_words(self) -> None:
         self.words: dict[bytes, int] = {}
@@ -159,6 +160,12 @@ class ChunkEncoder:
         self._learn(list({c for c in chain.from_iterable(parts) if c not in self.chunks}))
         return [np.concatenate([self.chunks[c] for c in chunks]) for chunks in parts]
 
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """Texts that the tokenizer makes of ids it gave; without a decoder it puts spaces between the tokens."""
+        if self.tokenizer.decoder is None:
+            return [" ".join(self.tokens[x]) for x in ids]
+        return decoded(self.tokenizer, ids)
+
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
                  spacing: int = SPACING, decode: bool = False) -> DataFrame:
@@ -177,7 +184,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
             for first, texts in blocks(batch["text"]):
                 ids = encoder.encode(texts)
                 out = pd.DataFrame({key: batch[key].iloc[first:first + len(texts)].to_numpy(), "ids": ids})
-                yield out.assign(decoded=decoded(encoder.tokenizer, ids)) if decode else out
+                yield out.assign(decoded=encoder.decode(ids)) if decode else out
 
     narrow = docs.select(F.col(key), F.col(text).alias("text"))
     return narrow.mapInPandas(run, f"`{key}` {narrow.schema[key].dataType.simpleString()}, ids array<int>"
