@@ -39,9 +39,9 @@ def as_array(entries: DataFrame, size: int) -> DataFrame:
 
 
 def rarity(lines: DataFrame) -> list[int]:
-    """For the words of each counter, a small number that grows with the lines that have them."""
-    counted = lines.select(F.explode(F.expr(HASHES)).alias("hash")) \
-        .groupBy(F.expr(f"hash & {COUNTERS - 1}").alias("at")).count()
+    """For the words of each counter, a small number that grows with the times they occur."""
+    counted = lines.select(F.explode(F.split(F.lower("line"), "[ \\t-\\r]+")).alias("word")) \
+        .groupBy(F.expr(f"xxhash64(word) & {COUNTERS - 1}").alias("at")).count()
     ranks = [0] * COUNTERS
     for at, rank in counted.select("at", F.expr("cast(32 * log2(count + 1) as int)")).collect():
         ranks[at] = rank
@@ -71,11 +71,15 @@ def by_rarity(lines: DataFrame, ranks: list[int], percent: int) -> DataFrame:
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
-    """Whether the lengths, the sketches and the places of the shared word allow two lines to be similar."""
+    """Whether the lengths, the sketches and the places of the shared word allow two lines to be similar.
+
+    A negative ``n`` marks a line that went.  As ``b`` it matches nothing.
+    """
+    n = f"abs({a}.n)"
     return F.expr(
-        f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) and "
+        f"100 * least({n}, {b}.n) >= {percent} * greatest({n}, {b}.n) and "
         f"greatest({a}.place + {b}.place, bit_count({a}.s0 ^ {b}.s0) + bit_count({a}.s1 ^ {b}.s1))"
-        f" * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}")
+        f" * {100 + percent} <= ({n} + {b}.n) * {100 - percent}")
 
 
 def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -121,13 +125,16 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .where(F.expr("(a.doc, a.line_no) < (b.doc, b.line_no)") & may_match("a", "b", percent)).select(ends)
     gone = saved(verified(first_pairs, lines, percent), "gone")
 
-    left = ranked.join(gone, place, "left_anti")
-    # A line that went may be the only earlier one like a line that is left.
-    pairs = entries(ranked, "rare").alias("a").join(entries(left, "rare").alias("b"), F.expr(
+    # A line that went may be the only earlier one like a line that is left, so all take part.  The lines that
+    # went are marked in a column that both sides need: the sides are then equal, and Spark shuffles them once.
+    marked = ranked.join(gone.withColumn("went", F.lit(True)), place, "left") \
+        .withColumn("n", F.expr("if(went is null, n, -n)")).drop("went")
+    both = entries(marked, "rare")
+    pairs = both.alias("a").join(both.alias("b"), F.expr(
         "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)")
         & may_match("a", "b", percent)).select(ends)
     also_gone = saved(verified(pairs, lines, percent), "gone")
-    return left.select(place).join(also_gone, place, "left_anti").union(few_words)
+    return marked.where("n > 0").select(place).join(also_gone, place, "left_anti").union(few_words)
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
