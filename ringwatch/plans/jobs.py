@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.operators import alerts as A
-from ringwatch.plans import calls, files, models, notes
+from ringwatch.plans import calls, files, models, notes, reports
 from ringwatch.sources.sinks import write_message_folder
 
 ALERT_TOPIC = "sip.alerts"
@@ -55,6 +55,11 @@ def ingest_note_table(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     notes.note_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/note_quarantine")
 
 
+def merge_notes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """One table of all customer notes, wherever they came in."""
+    reports.all_notes(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/all_notes")
+
+
 def publish_export_notes(spark: SparkSession, data_dir: str, out_dir: str,
                          clock_ms: int | None = None) -> None:
     """Clean every export file (in parallel, each by its own header) and publish unkeyed messages."""

@@ -11,6 +11,7 @@ from ringwatch.operators import reports as R
 from ringwatch.operators import windows as W
 from ringwatch.plans import calls, files, models, notes, triage
 from ringwatch.sources import calls as S
+from ringwatch.sources.notes import received_notes
 from ringwatch.sources.tables import distinct_records, read_table
 
 
@@ -81,6 +82,14 @@ def unpublished_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unpublished_notes(files.clean_notes(spark, data_dir), notes.ingest_notes(spark, data_dir))
 
 
+def all_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customer notes of the topic and the three kinds of files, each once, with where it was found."""
+    arrived = read_table(spark, data_dir, files.LINES).groupBy("path").agg(F.min("arrived").alias("seen"))
+    landed = {"inbox": files.parse_note_lines, "export": files.clean_notes, "legacy": files.conform_notes}
+    return R.all_notes({"topic": received_notes(read_table(spark, data_dir, notes.NOTES, spread=True)),
+                        **{name: read(spark, data_dir).join(arrived, "path") for name, read in landed.items()}})
+
+
 def detector_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that the spike detector would raise with other histories and factors."""
     return R.detector_backtest(calls.call_window_counts(spark, data_dir))

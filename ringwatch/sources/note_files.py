@@ -91,9 +91,7 @@ def _clean(c: Column) -> Column:
 
 def clean_notes(records: DataFrame) -> DataFrame:
     """Delete quotes, trim control characters, default the type, drop rows without account or text."""
-    cleaned = records.select(
-        "path", "line_number", _clean(F.col("can")).alias("can"),
-        _clean(F.col("note_type")).alias("note_type"), _clean(F.col("text")).alias("text"))
+    cleaned = records.withColumns({c: _clean(F.col(c)) for c in EXPORT_NAMES})
     kept = cleaned.where(F.col("can").isNotNull() & (F.col("can") != "")
                          & F.col("text").isNotNull() & (F.col("text") != ""))
     return kept.withColumn("note_type", F.when(F.col("note_type").isNull() | (F.col("note_type") == ""),

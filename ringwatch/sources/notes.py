@@ -75,6 +75,13 @@ def ingest_notes(messages: DataFrame) -> DataFrame:
     return distinct_records(typed).where(F.col("reject_reason").isNull()).select(*NOTE_COLUMNS)
 
 
+def received_notes(messages: DataFrame) -> DataFrame:
+    """Account, type and text of every distinct note record, and ``seen``, its time at the broker."""
+    typed = with_note_document(messages).select("topic", "partition", "offset", "reject_reason", F.col("timestamp").alias("seen"),
+                                                *note_fields(F.col("doc"), F.col("timestamp")))
+    return distinct_records(typed).where(F.col("reject_reason").isNull()).select("can", "note_type", "text", "seen")
+
+
 def is_note_reject(value: Column) -> Column:
     """True for a message that is not a note; reads and parses the payload once."""
     text = F.when(J.is_utf8(value), value.cast("string"))

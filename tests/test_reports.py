@@ -36,6 +36,25 @@ def test_account_activity(spark, folder):
     assert all(r["notes"] == sum(t["notes"] for t in r["note_types"]) for r in got)
 
 
+def test_all_notes_are_merged_by_account_and_text(spark, folder):
+    controls = "".join(map(chr, range(33)))
+    landed = {r["path"]: r["arrived"] for r in read_table(spark, folder, "note_lines").select("path", "arrived").collect()}
+    sent = {(r["partition"], r["offset"]): r["timestamp"] for r in read_table(spark, folder, "note_messages").collect()}
+    sources = [notes.ingest_notes, files.parse_note_lines, files.clean_notes, files.conform_notes]
+    want = defaultdict(lambda: ([0, 0, 0, 0], set(), []))
+    for i, source in enumerate(sources):
+        for r in source(spark, folder).collect():
+            can, kind, text = ((r[c] or "").replace('"', "").strip(controls) for c in ("can", "note_type", "text"))
+            if can and text:
+                copies, kinds, seen = want[can, text]
+                copies[i] += 1
+                kinds.add(kind or "UNKNOWN")
+                seen.append(landed[r["path"]] if i else sent[r["partition"], r["offset"]])
+    got = {(r["can"], r["text"]): tuple(r)[2:] for r in reports.all_notes(spark, folder).collect()}
+    assert got == {note: (sorted(kinds - {"UNKNOWN"}) or ["UNKNOWN"], *copies, min(seen))
+                   for note, (copies, kinds, seen) in want.items()}
+
+
 def test_caller_profiles(spark, folder):
     want = defaultdict(list)
     to = {(r["partition"], r["offset"]): r["to_address"] for r in calls.ingest_calls(spark, folder).collect()}
