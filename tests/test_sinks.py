@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.sources.sinks import kafka_options, write_message_folder
 from ringwatch.streaming.sources import message_stream
-from ringwatch.streaming.taps import tap
+from ringwatch.streaming.taps import tap, tap_all
 
 
 def test_kafka_options_wait_for_all_replicas():
@@ -34,3 +34,18 @@ def test_tap_writes_lines_to_a_log_folder(spark, sf0001):
     query.stop()
     lines = spark.read.text(f"{work}/log").count()
     assert lines == spark.read.parquet(f"{sf0001}/call_messages.parquet").count()
+
+
+def test_several_logs_from_one_read(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="taps-")
+    table = spark.read.parquet(f"{sf0001}/call_messages.parquet")
+    logs = {"all": F.col("offset"), "first": F.when(F.col("partition") == 0, F.format_string("offset %d", "offset")),
+            "none": F.lit(None)}
+    query = tap_all(message_stream(spark, f"{sf0001}/call_messages.parquet"), logs, f"{work}/log", f"{work}/chk",
+                    {"availableNow": True})
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == table.count()
+    got = spark.read.text(f"{work}/log").select("label", "value").collect()
+    want = [("all", str(r["offset"])) for r in table.collect()]
+    want += [("first", f"offset {r['offset']}") for r in table.where("partition = 0").collect()]
+    assert sorted(map(tuple, got)) == sorted(want)
