@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -74,6 +75,38 @@ def test_detector_stream_survives_restart(spark, sf001):
     assert len(got) == len(set(got))
 
 
+def test_spike_by_arrival_is_reported_on_a_silent_topic(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="arrivals-")
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    like = pq.read_table(os.path.join(sf0001, "call_messages.parquet")).to_pandas().iloc[:1]
+
+    def ring(first, last, file):
+        """Made-up calls from one prefix, each delivered twice."""
+        calls_in = like.loc[like.index.repeat(2 * (last - first))].reset_index(drop=True)
+        calls_in["offset"] = [first + i // 2 for i in range(len(calls_in))]
+        calls_in["value"] = [json.dumps({"from_address": "+4420123"}).encode()] * len(calls_in)
+        write_part(calls_in, incoming, file)
+
+    ring(0, 2, 0)
+    query = SC.run_call_anomalies_by_arrival(
+        message_stream(spark, incoming), f"{work}/alerts", f"{work}/checkpoint", {"processingTime": "1 second"},
+        SC.ArrivalScorer(width_ms=4000, k=0.5))
+    try:
+        until = time.time() + 90
+        while not sum(p["numInputRows"] for p in query.recentProgress) and time.time() < until:
+            time.sleep(0.5)
+        time.sleep(5)
+        ring(2, 42, 1)
+        found = []
+        while not found and time.time() < until:
+            time.sleep(1)
+            found = spark.read.schema(SC.ALERT_SCHEMA).parquet(f"{work}/alerts").collect() if os.path.isdir(f"{work}/alerts") else []
+    finally:
+        query.stop()
+    assert [(r["country_prefix"], r["prev_calls"], r["calls"]) for r in found] == [("+442", 2, 40)]
+
+
 def test_landing_is_idempotent(spark, sf001):
     work = tempfile.mkdtemp(prefix="landing-")
     messages = read_table(spark, sf001, "call_messages")
