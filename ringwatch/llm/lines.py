@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringwatch.llm.storage import saved
+from ringwatch.llm.storage import discard, saved
 
 #: Share of the words of either line, in %, that similar lines have in common.
 PERCENT = 80
@@ -100,12 +100,14 @@ def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
              for side in ("early", "late")]
     both = pairs.join(sides[0], "early").join(sides[1], "late")
     common = "size(array_intersect(early_words, late_words))"
-    return both.where(f"100 * {common} >= {percent} * (size(early_words) + size(late_words) - {common})") \
-        .select("late.doc", "late.line_no").distinct()
+    similar = both.where(f"100 * {common} >= {percent} * (size(early_words) + size(late_words) - {common})")
+    gone = saved(similar.select("late.doc", "late.line_no").distinct(), "gone")
+    discard(pairs, table, texts)
+    return gone
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Places of the lines that stay, among those with a word; ``docs`` has ``doc`` and ``text``."""
+def lines_that_stay(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``_kept`` of each ``doc``: places of the lines that stay, among those with a word; ``docs`` has ``doc`` and ``text``."""
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(HAS_WORD)
     lines = saved(lines.groupBy(F.xxhash64(F.lower("line")).alias("same"))
                   .agg(F.min(F.struct("doc", "line_no", "line")).alias("first")).select("first.*"), "lines")
@@ -123,7 +125,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = F.min(F.struct(*entry)).over(Window.partitionBy("word"))
     first_pairs = entries(ranked, f"slice(rare, 1, {FIRST_WORDS})").select(F.struct(*entry).alias("b"), first.alias("a")) \
         .where(F.expr("(a.doc, a.line_no) < (b.doc, b.line_no)") & may_match("a", "b", percent)).select(ends)
-    gone = saved(verified(first_pairs, lines, percent), "gone")
+    gone = verified(first_pairs, lines, percent)
 
     # A line that went may be the only earlier one like a line that is left, so all take part.  The lines that
     # went are marked in a column that both sides need: the sides are then equal, and Spark shuffles them once.
@@ -133,8 +135,11 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     pairs = both.alias("a").join(both.alias("b"), F.expr(
         "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)")
         & may_match("a", "b", percent)).select(ends)
-    also_gone = saved(verified(pairs, lines, percent), "gone")
-    return marked.where("n > 0").select(place).join(also_gone, place, "left_anti").union(few_words)
+    also_gone = verified(pairs, lines, percent)
+    stay = marked.where("n > 0").select(place).join(also_gone, place, "left_anti").union(few_words)
+    kept = saved(stay.groupBy("doc").agg(F.collect_set("line_no").alias("_kept")), "kept")
+    discard(lines, described, gone, also_gone)
+    return kept
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -148,7 +153,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and keep the same lines; other columns are passed on.
     """
     narrow = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    kept = repeated_lines(narrow, percent).groupBy("doc").agg(F.collect_set("line_no").alias("_kept"))
+    kept = lines_that_stay(narrow, percent)
     marked = docs.drop("n_lines_removed").join(kept.withColumnRenamed("doc", key), key, "left") \
         .withColumn("_lines", F.split(text, "\n"))
     # Places of the lines that stay: those without a word, and all those of a row without a key.

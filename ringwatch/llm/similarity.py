@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.llm.components import components
 from ringwatch.llm.hashing import WordHasher, blocks, gather, mix
-from ringwatch.llm.storage import saved
+from ringwatch.llm.storage import discard, saved
 
 #: Ratio of the largest set size of a band to the smallest.
 BAND = 1.6
@@ -210,31 +210,38 @@ def link_similar(docs: DataFrame, percent: int = 80, length: int = 5, key: str =
     component, and only pairs from different components are compared further.
     """
     narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = saved(describe(narrow, percent, length), "described")
+    with_keys = saved(describe(narrow, percent, length), "described")
     sketch = ["set", "n", *(f"s{i}" for i in range(WORDS))]
     by_key = Window.partitionBy("key")
-    shared = saved(described.where("n > 0").select("set", "keys").dropDuplicates(["set"])
+    shared = saved(with_keys.where("n > 0").select("set", "keys").dropDuplicates(["set"])
                    .select("set", F.explode("keys").alias("key"))
                    .withColumns({"least": F.min("set").over(by_key), "most": F.max("set").over(by_key)})
                    .where("least < most").select("set", "key"), "shared")
+    # The keys are most of the table, and they are needed no more.
+    described = saved(with_keys.drop("keys"), "described")
+    discard(with_keys)
     sets = saved(shared.select("set").distinct(), "sets")
     sketches = described.select(sketch).join(sets, "set", "left_semi").dropDuplicates(["set"])
     groups = saved(shared.join(sketches, "set"), "groups")
     items = saved(whole_sets(narrow, length, sets), "items")
+    discard(shared, sets)
 
     one = F.min(F.struct(F.xxhash64("key", "set").alias("order"), *sketch)).over(by_key)
     with_one = groups.select(one.alias("a"), F.struct(*sketch).alias("b")).where(F.expr("a.set <> b.set") & near(percent))
     pairs = with_one.select(F.expr("least(a.set, b.set)").alias("a"), F.expr("greatest(a.set, b.set)").alias("b")).distinct()
     links = saved(verified(pairs, items, percent), "links")
     part = F.coalesce("component", "set")
-    apart = groups.join(components(links).withColumnRenamed("node", "set"), "set", "left") \
+    found = components(links)
+    apart = groups.join(found.withColumnRenamed("node", "set"), "set", "left") \
         .withColumn("part", part).drop("component") \
         .withColumns({"least": F.min("part").over(by_key), "most": F.max("part").over(by_key)}) \
         .where("least < most").drop("least", "most")
     apart = saved(apart, "apart")
+    discard(groups, found)
     across = apart.alias("a").join(apart.alias("b"), F.expr("a.key = b.key and a.set < b.set and a.part <> b.part")
                                    & near(percent)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
     linked = components(links.union(verified(across.distinct(), items, percent)))
+    discard(links, apart, items)
 
     classes = described.where("n > 0").groupBy("set").agg(F.min("id").alias("first")) \
         .join(linked.withColumnRenamed("node", "set"), "set", "left").select("set", "first", part.alias("part"))
