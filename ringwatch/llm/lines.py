@@ -2,15 +2,15 @@
 
 An exact set-similarity join on the words of lines.  The words of a line are
 ordered from the rarest to the most frequent, so similar lines must share one
-of their first few words.  Pairs that do are filtered by length, by the
-places of the shared word and by a small parity sketch, and verified on all
-words.  Lines of so few words that only equal sets of words are similar enough
-are grouped by that set instead.
+of their first few words.  Lengths, the places of the shared word and a small
+parity sketch tell which lines may be similar to another, and only those are
+compared on all words.  Both steps ask whether there is such a line, not for
+all of them, so large groups of similar lines don't give a row for each pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.llm.storage import discard, saved
@@ -19,15 +19,12 @@ from ringwatch.llm.storage import discard, saved
 PERCENT = 80
 #: Counters for the frequency of words; words that fall on one counter count as equally rare.
 COUNTERS = 1 << 16
-#: Rare words of a line by which it is first compared with the earliest line that has them.
-FIRST_WORDS = 4
 
 #: Words of 64 bits in the table that picks lines for verification.
 FILTER_WORDS = 1 << 16
 
-WHITE = "[ \\\\t-\\\\r]+"  # as in a SQL string
-WORDS = f"array_remove(split(lower(line), '{WHITE}'), '')"
-HASHES = f"array_distinct(transform({WORDS}, word -> xxhash64(word)))"
+WORDS = "array_distinct(array_remove(split(lower(line), ' '), ''))"
+HASHES = f"transform({WORDS}, word -> xxhash64(word))"
 HAS_WORD = "line rlike '[^ \\\\t-\\\\r]'"
 
 
@@ -38,9 +35,15 @@ def as_array(entries: DataFrame, size: int) -> DataFrame:
     return dense.agg(F.expr("transform(array_sort(collect_list(e)), e -> e.value)").alias("values"))
 
 
+def lines_with_words(docs: DataFrame) -> DataFrame:
+    """``doc``, ``line_no`` and ``line`` of all lines with a word; a space stands for any other white space in them."""
+    text = F.regexp_replace("text", r"[\t\x0B\f\r]", " ")
+    return docs.select("doc", F.posexplode(F.split(text, "\n")).alias("line_no", "line")).where("trim(line) <> ''")
+
+
 def rarity(lines: DataFrame) -> list[int]:
     """For the words of each counter, a small number that grows with the times they occur."""
-    counted = lines.select(F.explode(F.split(F.lower("line"), "[ \\t-\\r]+")).alias("word")) \
+    counted = lines.select(F.explode(F.split(F.lower("line"), " ")).alias("word")) \
         .groupBy(F.expr(f"xxhash64(word) & {COUNTERS - 1}").alias("at")).count()
     ranks = [0] * COUNTERS
     for at, rank in counted.select("at", F.expr("cast(32 * log2(count + 1) as int)")).collect():
@@ -53,93 +56,68 @@ def by_rarity(lines: DataFrame, ranks: list[int], percent: int) -> DataFrame:
 
     A hash has the rank of its word in the upper bits, so numeric order is
     the order of rarity.  Each word flips one bit of the 128 bits ``s0`` and
-    ``s1``.  Similar lines have one of the words in ``rare`` in common.
-    ``words`` is the set of words where one more word makes a line too
-    different, and null for longer lines.
+    ``s1``.  Similar lines have one of the words in ``rare`` in common; it is
+    empty where one more word makes a line too different.  ``same`` is equal
+    for equal sets of words.
     """
     bits = "aggregate({}, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int)))"
     # The table of small numbers is a constant; as a column it would be copied for every line.
     table = "cast(split('" + ",".join(map(str, ranks)) + "', ',') as array<long>)"
     # Never null, so that Spark sorts plain numbers.
     ranked = f"shiftleft(coalesce({table}[cast(h & {COUNTERS - 1} as int)], 0L), 52) + (h & 4503599627370495L)"
-    words = f"if(100 * size(hashes) < {percent} * (size(hashes) + 1), array_sort(array_distinct({WORDS})), null)"
-    return lines.select("doc", "line_no", "line", F.expr(HASHES).alias("hashes")).select(
-        "doc", "line_no", F.expr(words).alias("words"), F.size("hashes").alias("n"), F.expr(bits.format("hashes")).alias("s0"),
-        F.expr(bits.format("filter(hashes, h -> (h & 64) = 0)")).alias("s1"),
-        F.expr(f"slice(sort_array(transform(hashes, h -> {ranked})), 1, "
-               f"cast(size(hashes) * {100 - percent} div 100 + 1 as int))").alias("rare")).withColumn("s0", F.expr("s0 ^ s1"))
+    first = f"if(100 * size(words) < {percent} * (size(words) + 1), 0, cast(size(words) * {100 - percent} div 100 + 1 as int))"
+    return lines.select("doc", "line_no", F.expr(f"sort_array(transform({HASHES}, h -> {ranked}))").alias("words")).select(
+        "doc", "line_no", F.xxhash64("words").alias("same"), F.size("words").alias("n"),
+        F.expr(bits.format("words")).alias("s0"), F.expr(bits.format("filter(words, h -> (h & 64) = 0)")).alias("s1"),
+        F.expr(f"slice(words, 1, {first})").alias("rare")).withColumn("s0", F.expr("s0 ^ s1"))
 
 
-def may_match(a: str, b: str, percent: int) -> Column:
-    """Whether the lengths, the sketches and the places of the shared word allow two lines to be similar.
-
-    A negative ``n`` marks a line that went.  As ``b`` it matches nothing.
-    """
-    n = f"abs({a}.n)"
+def may_match(percent: int) -> Column:
+    """Whether the lengths, the places of the shared word and the sketches allow lines ``a`` and ``b`` to be similar."""
+    most = f"(a.n + b.n) * {100 - percent}"  # words in just one of them, times 100 + percent
     return F.expr(
-        f"100 * least({n}, {b}.n) >= {percent} * greatest({n}, {b}.n) and "
-        f"greatest({a}.place + {b}.place, bit_count({a}.s0 ^ {b}.s0) + bit_count({a}.s1 ^ {b}.s1))"
-        f" * {100 + percent} <= ({n} + {b}.n) * {100 - percent}")
+        f"(a.place + b.place) * {100 + percent} <= {most} and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) and "
+        f"(bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1)) * {100 + percent} <= {most}")
 
 
-def verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Places (``doc``, ``line_no``) of the later lines of those pairs that are similar.
+def with_words(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """``entries`` with ``words``, hashes of all words of their line.
 
-    A table of bits, of fixed size, picks the lines of the pairs where they
-    lie, so few others are shuffled.
+    A table of bits, of fixed size, picks the lines where they lie, so few
+    others are shuffled.
     """
-    pairs = saved(pairs.distinct(), "pairs")
     slot = f"pmod(xxhash64(doc, line_no), {64 * FILTER_WORDS})"
-    asked = pairs.select(F.explode(F.array("early", "late")).alias("place")).select("place.*").distinct()
+    asked = entries.select("doc", "line_no").distinct()
     table = saved(as_array(asked.groupBy(F.expr(f"shiftright({slot}, 6)").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast({slot} & 63 as int))")).alias("value")), FILTER_WORDS), "asked")
     word = F.get(table.scalar(), F.expr(f"cast(shiftright({slot}, 6) as int)"))
     picked = lines.where(F.call_function("getbit", word, F.expr(f"cast({slot} & 63 as int)")) == 1)
-    texts = saved(picked.select("doc", "line_no", "line").join(asked, ["doc", "line_no"], "left_semi"), "texts")
-    sides = [texts.select(F.struct("doc", "line_no").alias(side), F.expr(f"array_distinct({WORDS})").alias(f"{side}_words"))
-             for side in ("early", "late")]
-    both = pairs.join(sides[0], "early").join(sides[1], "late")
-    common = "size(array_intersect(early_words, late_words))"
-    similar = both.where(f"100 * {common} >= {percent} * (size(early_words) + size(late_words) - {common})")
-    gone = saved(similar.select("late.doc", "late.line_no").distinct(), "gone")
-    discard(pairs, table, texts)
-    return gone
+    found = saved(entries.join(picked.select("doc", "line_no", F.expr(HASHES).alias("words")).distinct(),
+                               ["doc", "line_no"]), "words")
+    discard(table)
+    return found
 
 
 def lines_that_stay(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``_kept`` of each ``doc``: places of the lines that stay, among those with a word; ``docs`` has ``doc`` and ``text``."""
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(HAS_WORD)
-    lines = saved(lines.groupBy(F.xxhash64(F.lower("line")).alias("same"))
-                  .agg(F.min(F.struct("doc", "line_no", "line")).alias("first")).select("first.*"), "lines")
-    described = saved(by_rarity(lines, rarity(lines), percent), "ranked")
-    few_words = described.where("words is not null").groupBy("words") \
-        .agg(F.min(F.struct("doc", "line_no")).alias("first")).select("first.*")
-    ranked = described.where("words is null").drop("words")
-    place, entry = ["doc", "line_no"], ["doc", "line_no", "n", "s0", "s1", "place"]
-    ends = [F.struct(f"{side}.doc", f"{side}.line_no").alias(name) for side, name in (("a", "early"), ("b", "late"))]
-
-    def entries(some: DataFrame, rare: str) -> DataFrame:
-        return some.select("doc", "line_no", "n", "s0", "s1", F.posexplode(F.expr(rare)).alias("place", "word"))
-
-    # Most groups of similar lines are found by comparing each line with one other.
-    first = F.min(F.struct(*entry)).over(Window.partitionBy("word"))
-    first_pairs = entries(ranked, f"slice(rare, 1, {FIRST_WORDS})").select(F.struct(*entry).alias("b"), first.alias("a")) \
-        .where(F.expr("(a.doc, a.line_no) < (b.doc, b.line_no)") & may_match("a", "b", percent)).select(ends)
-    gone = verified(first_pairs, lines, percent)
-
-    # A line that went may be the only earlier one like a line that is left, so all take part.  The lines that
-    # went are marked in a column that both sides need: the sides are then equal, and Spark shuffles them once.
-    marked = ranked.join(gone.withColumn("went", F.lit(True)), place, "left") \
-        .withColumn("n", F.expr("if(went is null, n, -n)")).drop("went")
-    both = entries(marked, "rare")
-    pairs = both.alias("a").join(both.alias("b"), F.expr(
-        "a.word = b.word and (a.doc < b.doc or a.doc = b.doc and a.line_no < b.line_no)")
-        & may_match("a", "b", percent)).select(ends)
-    also_gone = verified(pairs, lines, percent)
-    stay = marked.where("n > 0").select(place).join(also_gone, place, "left_anti").union(few_words)
-    kept = saved(stay.groupBy("doc").agg(F.collect_set("line_no").alias("_kept")), "kept")
-    discard(lines, described, gone, also_gone)
-    return kept
+    """Places (``doc``, ``line_no``) of the lines that stay, among those with a word; ``docs`` has ``doc`` and ``text``."""
+    lines, place = lines_with_words(docs), ["doc", "line_no"]
+    first = F.min(F.struct(*place, "n", "s0", "s1", "rare")).alias("first")
+    described = saved(by_rarity(lines, rarity(lines), percent).groupBy("same").agg(first).select("first.*"), "ranked")
+
+    entries = described.select(*place, "n", "s0", "s1", F.posexplode("rare").alias("place", "word"))
+    alike = F.expr("a.word = b.word") & may_match(percent)
+    close = saved(entries.alias("a").join(
+        entries.alias("b"), alike & F.expr("(a.doc <> b.doc or a.line_no <> b.line_no)"), "left_semi"), "close")
+    whole = with_words(close, lines)
+    common = "size(array_intersect(a.words, b.words))"
+    # Written as it is: with a step like distinct() behind it, Spark would shuffle the two equal sides one by one.
+    gone = saved(whole.alias("a").join(whole.alias("b"), alike & F.expr(
+        "(b.doc < a.doc or b.doc = a.doc and b.line_no < a.line_no) and "
+        f"100 * {common} >= {percent} * (size(a.words) + size(b.words) - {common})"), "left_semi").select(place), "gone")
+    discard(close, whole)
+    stay = saved(described.select(place).join(gone, place, "left_anti"), "stay")
+    discard(described, gone)
+    return stay
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -153,7 +131,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and keep the same lines; other columns are passed on.
     """
     narrow = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    kept = lines_that_stay(narrow, percent)
+    kept = lines_that_stay(narrow, percent).groupBy("doc").agg(F.collect_set("line_no").alias("_kept"))
     marked = docs.drop("n_lines_removed").join(kept.withColumnRenamed("doc", key), key, "left") \
         .withColumn("_lines", F.split(text, "\n"))
     # Places of the lines that stay: those without a word, and all those of a row without a key.

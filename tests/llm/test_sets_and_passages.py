@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from ringwatch.llm import decontamination, lines, sharding, similarity, substrings
+from ringwatch.llm import decontamination, lines, sharding, similarity, storage, substrings
 from ringwatch.llm.components import components
 from pyspark.sql import functions as F
 
@@ -108,6 +108,20 @@ def test_lines_of_few_words_go_too(spark):
     assert got == {0: (texts[0], 0), 1: ("\nHome", 2), 2: ("red green blue\nHome page", 2)}
 
 
+def test_work_on_similar_lines_grows_with_their_number_not_its_square(spark, monkeypatch):
+    shared = [f"word{i}" for i in range(30)]
+    # The earliest line with any of the shared words is unlike all lines of the group, and its other words are frequent.
+    unlike = [" ".join(shared[6 * k:6 * k + 6] + [f"other{k}x{i}" for i in range(24)] * 100) for k in range(5)]
+    group = [" ".join([*shared, f"own{i}"]) for i in range(60)]
+    tables = []
+    monkeypatch.setattr(lines, "saved", lambda df, name: tables.append(storage.saved(df, name)) or tables[-1])
+    monkeypatch.setattr(lines, "discard", lambda *used: None)
+    docs = spark.createDataFrame([(1, "\n".join(unlike + group))], "doc_id long, text string")
+    got = lines.remove_repeated_lines(docs).first()
+    assert (got["text"].split("\n"), got["n_lines_removed"]) == ([*unlike, group[0]], 59)
+    assert max(table.count() for table in tables) <= 10 * len(unlike + group)
+
+
 def test_line_goes_if_its_only_match_went(spark):
     base, common = [f"base{i}" for i in range(12)], ["often", "seen"]
     chain = [base, ["often", *base[1:]], [*common, *base[2:]]]
