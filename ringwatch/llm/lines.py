@@ -115,7 +115,7 @@ def lines_that_stay(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "(b.doc < a.doc or b.doc = a.doc and b.line_no < a.line_no) and "
         f"100 * {common} >= {percent} * (size(a.words) + size(b.words) - {common})"), "left_semi").select(place), "gone")
     discard(close, whole)
-    stay = saved(described.select(place).join(gone, place, "left_anti"), "stay")
+    stay = saved(described.select(place).join(gone, place, "left_anti"), "kept")
     discard(described, gone)
     return stay
 
