@@ -10,6 +10,9 @@ all of them, so large groups of similar lines don't give a row for each pair.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +22,14 @@ from ringwatch.llm.storage import discard, saved
 PERCENT = 80
 #: Counters for the frequency of words; words that fall on one counter count as equally rare.
 COUNTERS = 1 << 16
+#: The counter of a word: the upper 16 bits of its hash.
+COUNTER = "cast(shiftrightunsigned({}, 48) as int)"
 
 #: Words of 64 bits in the table that picks lines for verification.
 FILTER_WORDS = 1 << 16
 
-WORDS = "array_distinct(array_remove(split(lower(line), ' '), ''))"
-HASHES = f"transform({WORDS}, word -> xxhash64(word))"
+#: Hashes of the distinct words of a line. Numbers are told apart faster than strings, so words are hashed first.
+HASHES = "array_remove(array_distinct(transform(split(lower(line), ' '), word -> xxhash64(word))), xxhash64(''))"
 HAS_WORD = "line rlike '[^ \\\\t-\\\\r]'"
 
 
@@ -37,14 +42,16 @@ def as_array(entries: DataFrame, size: int) -> DataFrame:
 
 def lines_with_words(docs: DataFrame) -> DataFrame:
     """``doc``, ``line_no`` and ``line`` of all lines with a word; a space stands for any other white space in them."""
-    text = F.regexp_replace("text", r"[\t\x0B\f\r]", " ")
+    # Few texts have other white space, and looking for it costs less than replacing it.
+    other = reduce(or_, [F.contains(F.col("text"), F.lit(white)) for white in "\t\v\f\r"])
+    text = F.when(other, F.regexp_replace("text", r"[\t\x0B\f\r]", " ")).otherwise(F.col("text"))
     return docs.select("doc", F.posexplode(F.split(text, "\n")).alias("line_no", "line")).where("trim(line) <> ''")
 
 
 def rarity(lines: DataFrame) -> list[int]:
     """For the words of each counter, a small number that grows with the times they occur."""
     counted = lines.select(F.explode(F.split(F.lower("line"), " ")).alias("word")) \
-        .groupBy(F.expr(f"xxhash64(word) & {COUNTERS - 1}").alias("at")).count()
+        .groupBy(F.expr(COUNTER.format("xxhash64(word)")).alias("at")).count()
     ranks = [0] * COUNTERS
     for at, rank in counted.select("at", F.expr("cast(32 * log2(count + 1) as int)")).collect():
         ranks[at] = rank
@@ -61,10 +68,12 @@ def by_rarity(lines: DataFrame, ranks: list[int], percent: int) -> DataFrame:
     for equal sets of words.
     """
     bits = "aggregate({}, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int)))"
-    # The table of small numbers is a constant; as a column it would be copied for every line.
-    table = "cast(split('" + ",".join(map(str, ranks)) + "', ',') as array<long>)"
+    # What turns the upper 12 bits of a hash on each counter into the rank, so that one step per word does it; signed, as 64 bits are.
+    turns = [((rank ^ at >> 4 ^ 2048) - 2048) << 52 for at, rank in enumerate(ranks)]
+    # The table is a constant; as a column it would be copied for every line.
+    table = "cast(split('" + ",".join(map(str, turns)) + "', ',') as array<long>)"
     # Never null, so that Spark sorts plain numbers.
-    ranked = f"shiftleft(coalesce({table}[cast(h & {COUNTERS - 1} as int)], 0L), 52) + (h & 4503599627370495L)"
+    ranked = f"h ^ coalesce({table}[{COUNTER.format('h')}], 0L)"
     first = f"if(100 * size(words) < {percent} * (size(words) + 1), 0, cast(size(words) * {100 - percent} div 100 + 1 as int))"
     return lines.select("doc", "line_no", F.expr(f"sort_array(transform({HASHES}, h -> {ranked}))").alias("words")).select(
         "doc", "line_no", F.xxhash64("words").alias("same"), F.size("words").alias("n"),

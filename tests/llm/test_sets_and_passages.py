@@ -108,6 +108,14 @@ def test_lines_of_few_words_go_too(spark):
     assert got == {0: (texts[0], 0), 1: ("\nHome", 2), 2: ("red green blue\nHome page", 2)}
 
 
+@pytest.mark.parametrize("white", ["\t", "\v", "\f", "\r", " \t "])
+def test_any_white_space_parts_the_words_of_a_line(spark, white):
+    texts = ["red green blue grey pink", white.join(["Red", "green", "blue", "grey", "pink"]) + f"\n{white}\nHome"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in lines.remove_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"{white}\nHome", 1)}
+
+
 def test_work_on_similar_lines_grows_with_their_number_not_its_square(spark, monkeypatch):
     shared = [f"word{i}" for i in range(30)]
     # The earliest line with any of the shared words is unlike all lines of the group, and its other words are frequent.
